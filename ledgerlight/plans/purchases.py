@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.functions import sql_text as sql
 from ledgerlight.operators.dedup import distinct_by_key
 from ledgerlight.operators.learned_tiers import learned_revenue_tiers as learn_tiers
 from ledgerlight.operators.ranking import best_performer as top_one
@@ -143,3 +144,55 @@ def sales_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The end-to-end report job, writing to a new run folder."""
     return report_job(spark, table_path(folder, "purchases"), run_folder(spark, "sales_report"),
                       HIGH_REVENUE, MEDIUM_REVENUE)
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names) restating what the queries above return; the tests compare them.
+
+_STATS = sql.stats_select("purchases")
+_TIER = sql.tier("total_revenue", "20000.00", "2000.00")
+
+PURCHASES_DISTINCT_SQL = "SELECT DISTINCT * FROM purchases"
+
+PRODUCT_STATS_SQL = _STATS
+
+PRODUCT_STATS_FROM_PRICE_SQL = sql.stats_select(
+    "(SELECT product, quantity, CAST(quantity AS DECIMAL(20,0)) * unit_price AS line_revenue "
+    "FROM purchases)", revenue="line_revenue")
+
+CLASSIFY_PRODUCTS_SQL = f"SELECT *, {_TIER} AS category FROM ({_STATS})"
+
+CLASSIFY_BY_QUANTITY_SQL = (
+    "SELECT product, CAST(SUM(quantity) AS BIGINT) AS total_quantity, "
+    f"{sql.tier('SUM(quantity)', 500, 100)} AS category FROM purchases GROUP BY product")
+
+PRODUCT_ANALYSIS_SQL = (
+    f"SELECT *, {sql.action('category')} AS recommendation FROM ({CLASSIFY_PRODUCTS_SQL})")
+
+RECOMMEND_ACTIONS_SQL = f"SELECT product, category, recommendation FROM ({PRODUCT_ANALYSIS_SQL})"
+
+SALES_SUMMARY_SQL = (
+    "SELECT COUNT(*) AS total_products, "
+    "CAST(COALESCE(SUM(total_revenue), 0) AS DECIMAL(38,2)) AS total_revenue, "
+    f"{sql.mean_decimal('COALESCE(SUM(total_revenue), 0)', 'COUNT(*)')} AS avg_revenue_per_product "
+    f"FROM ({_STATS})")
+
+CATEGORY_DISTRIBUTION_SQL = (
+    "SELECT t.category, COUNT(c.category) AS product_count FROM "
+    "(VALUES ('High Performer'), ('Medium Performer'), ('Low Performer')) t(category) "
+    f"LEFT JOIN ({CLASSIFY_PRODUCTS_SQL}) c ON c.category = t.category GROUP BY t.category")
+
+BEST_PERFORMER_SQL = (
+    f"SELECT * FROM ({PRODUCT_ANALYSIS_SQL}) WHERE total_revenue IS NOT NULL "
+    "ORDER BY total_revenue DESC, product ASC NULLS FIRST LIMIT 1")
+
+TOP_PRODUCTS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, product ASC NULLS FIRST) AS INTEGER) "
+    "AS rank, product, total_revenue FROM "
+    "(SELECT product, CAST(SUM(revenue) AS DECIMAL(28,2)) AS total_revenue FROM purchases "
+    "GROUP BY product) WHERE total_revenue IS NOT NULL "
+    "ORDER BY total_revenue DESC, product ASC NULLS FIRST LIMIT 10")
+
+SALES_STATS_JOB_SQL = sql.stats_select("(SELECT DISTINCT * FROM purchases)")
+
+WRITE_PRODUCT_STATS_SQL = _STATS

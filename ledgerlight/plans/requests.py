@@ -114,3 +114,19 @@ def answer_requests_job(spark: SparkSession, folder: str) -> DataFrame:
 def answer_with_test_model(requests: DataFrame) -> DataFrame:
     """answer_requests with the deterministic test model."""
     return answer_requests(requests, FirstWordsModel(), max_tokens=TEST_MODEL_PIECES)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# queries that need no JSON decoding.
+
+REQUESTS_DISTINCT_SQL = "SELECT DISTINCT * FROM gen_requests"
+
+LATEST_MODEL_OUTPUTS_SQL = (
+    "SELECT request_id, attempt, model, completions, finished_at FROM model_outputs "
+    "QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC) = 1")
+
+FIRST_COMPLETION_SQL = (
+    "SELECT request_id, attempt, "
+    "CASE WHEN len(completions) > 0 THEN completions[1] END AS result, "
+    "CASE WHEN completions IS NULL OR len(completions) = 0 THEN 'No completion returned' END AS error "
+    "FROM model_outputs")

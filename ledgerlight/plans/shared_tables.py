@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.functions import sql_text as sql
 from ledgerlight.functions.tiers import HIGH, LOW, MEDIUM
 from ledgerlight.operators.report import analysis_report
 from ledgerlight.operators.stats import product_stats
@@ -44,3 +45,23 @@ def lineitem_sales_report(spark: SparkSession, folder: str) -> DataFrame:
         dist[LOW].alias("low_count"),
         F.col("best_performer.product").alias("best_product"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_SALES = ("(SELECT l_partkey AS product, CAST(l_quantity AS BIGINT) AS quantity, "
+          "CAST(l_extendedprice AS DECIMAL(18,2)) AS revenue FROM lineitem)")
+_TIERED = (f"SELECT *, {sql.tier('total_revenue', HIGH_REVENUE, MEDIUM_REVENUE)} AS category "
+           f"FROM ({sql.stats_select(_SALES)})")
+
+LINEITEM_PRODUCT_TIERS_SQL = f"SELECT *, {sql.action('category')} AS recommendation FROM ({_TIERED})"
+
+LINEITEM_SALES_REPORT_SQL = (
+    "SELECT COUNT(*) AS total_products, "
+    "CAST(COALESCE(SUM(total_revenue), 0) AS DECIMAL(38,2)) AS total_revenue, "
+    f"{sql.mean_decimal('COALESCE(SUM(total_revenue), 0)', 'COUNT(*)')} AS avg_revenue_per_product, "
+    "COUNT(*) FILTER (WHERE category = 'High Performer') AS high_count, "
+    "COUNT(*) FILTER (WHERE category = 'Medium Performer') AS medium_count, "
+    "COUNT(*) FILTER (WHERE category = 'Low Performer') AS low_count, "
+    "arg_min(product, (-total_revenue, product)) FILTER (WHERE total_revenue IS NOT NULL) "
+    f"AS best_product FROM ({_TIERED})")

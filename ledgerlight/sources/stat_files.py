@@ -60,7 +60,8 @@ def parse_stat_files(stat_files: DataFrame, content: str = "content") -> DataFra
               .otherwise(as_lines))
     keep = [c for c in stat_files.columns if c != content]
     step = stat_files.select(*keep, values.alias("_values"))
-    readable = F.col("_values").isNotNull() & F.forall("_values", _record_ok)
+    readable = F.col("_values").isNotNull() & F.coalesce(
+        F.forall("_values", _record_ok), F.lit(False))
     return step.select(
         *keep,
         readable.alias("readable"),
