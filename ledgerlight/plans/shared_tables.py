@@ -63,5 +63,6 @@ LINEITEM_SALES_REPORT_SQL = (
     "COUNT(*) FILTER (WHERE category = 'High Performer') AS high_count, "
     "COUNT(*) FILTER (WHERE category = 'Medium Performer') AS medium_count, "
     "COUNT(*) FILTER (WHERE category = 'Low Performer') AS low_count, "
-    "arg_min(product, (-total_revenue, product)) FILTER (WHERE total_revenue IS NOT NULL) "
-    f"AS best_product FROM ({_TIERED})")
+    f"(SELECT product FROM ({_TIERED}) WHERE total_revenue IS NOT NULL "
+    "ORDER BY total_revenue DESC, product ASC NULLS FIRST LIMIT 1) AS best_product "
+    f"FROM ({_TIERED})")
