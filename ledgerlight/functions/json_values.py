@@ -16,27 +16,39 @@ NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$
 WHOLE_NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$"
 
 
+def let(value: Column, body) -> Column:
+    """body(v) with `value` computed once and bound to v.
+
+    The optimizer inlines column aliases into filters and later projections,
+    which would repeat an expensive expression (a JSON parse) once per use;
+    a lambda over a one-element array evaluates it exactly once."""
+    return F.transform(F.array(value), body)[0]
+
+
 def single_json_value(text: Column) -> Column:
     """VARIANT of `text` when it holds exactly one JSON value with only JSON
     white space around it and no repeated key in any object; else null."""
-    h = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), h.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(wrapped, "$[1]", "bigint") == h,
-                  F.try_variant_get(wrapped, "$[0]", "variant"))
+    def check(h):
+        wrapped = F.try_parse_json(
+            F.concat(F.lit("["), text, F.lit(","), h.cast("string"), F.lit("]")))
+        return let(wrapped, lambda w: F.when(F.try_variant_get(w, "$[1]", "bigint") == h,
+                                             F.try_variant_get(w, "$[0]", "variant")))
+    return let(F.xxhash64(text), check)
 
 
 def json_kind(value: Column) -> Column:
     """JSON type of a VARIANT: 'null', 'string', 'number', 'boolean', 'array'
     or 'object'; SQL null when the value is absent."""
-    t = F.schema_of_variant(value)
-    return (F.when(value.isNull(), F.lit(None).cast("string"))
-            .when(t == "VOID", F.lit("null"))
-            .when(t == "STRING", F.lit("string"))
-            .when(t == "BOOLEAN", F.lit("boolean"))
-            .when(t.startswith("ARRAY"), F.lit("array"))
-            .when(t.startswith("OBJECT"), F.lit("object"))
-            .when(t.rlike(NUMBER_TYPES), F.lit("number"))
-            .otherwise(F.lit("other")))
+    def of_type(t):
+        return (F.when(t.isNull(), F.lit(None).cast("string"))
+                .when(t == "VOID", F.lit("null"))
+                .when(t == "STRING", F.lit("string"))
+                .when(t == "BOOLEAN", F.lit("boolean"))
+                .when(t.startswith("ARRAY"), F.lit("array"))
+                .when(t.startswith("OBJECT"), F.lit("object"))
+                .when(t.rlike(NUMBER_TYPES), F.lit("number"))
+                .otherwise(F.lit("other")))
+    return let(F.schema_of_variant(value), of_type)
 
 
 def member(obj: Column, name: str) -> Column:
@@ -52,5 +64,5 @@ def is_null_or_kind(value: Column, *kinds: str) -> Column:
 
 def is_null_or_whole_number(value: Column) -> Column:
     """True when the member is absent, JSON null, or an integer literal."""
-    t = F.schema_of_variant(value)
-    return value.isNull() | (t == "VOID") | t.rlike(WHOLE_NUMBER_TYPES)
+    return let(F.schema_of_variant(value),
+               lambda t: t.isNull() | (t == "VOID") | t.rlike(WHOLE_NUMBER_TYPES))

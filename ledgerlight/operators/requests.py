@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.json_values import json_kind, member, single_json_value
+from ledgerlight.functions.json_values import json_kind, let, member, single_json_value
 
 INVALID_BODY = "Invalid request body"
 NO_PROMPT = "No prompt provided"
@@ -20,7 +20,8 @@ NO_COMPLETION = "No completion returned"
 
 
 def _decode(requests: DataFrame, body: str = "body") -> DataFrame:
-    """Adds body_ok, prompt_kind, prompt and the helper column _falsy.
+    """Adds the struct column _d: body_ok, prompt_kind, prompt, error and
+    valid_prompt, all from one decoding of the body.
 
     body_ok: the body is exactly one JSON object (only white space around it)
     with no key repeated in any object. prompt_kind: 'absent' when no member
@@ -30,23 +31,33 @@ def _decode(requests: DataFrame, body: str = "body") -> DataFrame:
     so the result can cross into Python.
     """
     text = F.col(body)
-    value = single_json_value(text)
-    is_object = text.rlike(r"^[ \t\n\r]*\{")
-    step = requests.withColumn("_v", F.when(is_object, value))
-    pv = member(F.col("_v"), "prompt")
-    step = step.withColumn("body_ok", F.col("_v").isNotNull()).withColumn(
-        "_pv", F.when(F.col("body_ok"), pv))
-    kind = F.when(F.col("body_ok"), F.coalesce(json_kind(F.col("_pv")), F.lit("absent")))
-    return (step.withColumn("prompt_kind", kind)
-            .withColumn("prompt", F.when(F.col("prompt_kind") == "string",
-                                         F.try_variant_get("_pv", "$", "string")))
-            .withColumn("_falsy", _falsy(F.col("_pv"), F.col("prompt_kind")))
-            .drop("_v", "_pv"))
+
+    def from_value(v):
+        def from_prompt(pv):
+            def from_kind(kind):
+                prompt = F.when(kind == "string", F.try_variant_get(pv, "$", "string"))
+                error = prompt_error(v.isNotNull(), kind, _falsy(pv, kind))
+                return F.struct(
+                    v.isNotNull().alias("body_ok"),
+                    kind.alias("prompt_kind"),
+                    prompt.alias("prompt"),
+                    error.alias("error"),
+                    F.when(error.isNull(), prompt).alias("valid_prompt"))
+            return let(F.when(v.isNotNull(), F.coalesce(json_kind(pv), F.lit("absent"))),
+                       from_kind)
+        return let(member(v, "prompt"), from_prompt)
+
+    decoded = let(F.when(text.rlike(r"^[ \t\n\r]*\{"), single_json_value(text)), from_value)
+    return requests.withColumn("_d", decoded)
 
 
 def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """Adds body_ok, prompt_kind and prompt; see `_decode`."""
-    return _decode(requests, body).drop("_falsy")
+    decoded = _decode(requests, body)
+    return (decoded.withColumn("body_ok", F.col("_d.body_ok"))
+            .withColumn("prompt_kind", F.col("_d.prompt_kind"))
+            .withColumn("prompt", F.col("_d.prompt"))
+            .drop("_d"))
 
 
 def _falsy(pv, kind):
@@ -76,8 +87,7 @@ def validate_prompts(requests: DataFrame, body: str = "body") -> DataFrame:
     "", a number equal to zero, false, [], {}); 'Prompt must be a string' for
     any other non-string. Any non-empty string is valid, untrimmed.
     """
-    parsed = _decode(requests, body)
-    error = prompt_error(F.col("body_ok"), F.col("prompt_kind"), F.col("_falsy"))
-    return (parsed.withColumn("error", error)
-            .withColumn("prompt", F.when(F.col("error").isNull(), F.col("prompt")))
-            .drop("body_ok", "prompt_kind", "_falsy"))
+    decoded = _decode(requests, body)
+    return (decoded.withColumn("error", F.col("_d.error"))
+            .withColumn("prompt", F.col("_d.valid_prompt"))
+            .drop("_d"))

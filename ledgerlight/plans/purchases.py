@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions import sql_text as sql
-from ledgerlight.operators.dedup import distinct_by_key
+from ledgerlight.operators.dedup import drop_copies
 from ledgerlight.operators.learned_tiers import learned_revenue_tiers as learn_tiers
 from ledgerlight.operators.ranking import best_performer as top_one
 from ledgerlight.operators.ranking import top_products as top_n
@@ -51,7 +51,7 @@ def _analysis(spark, folder):
 
 def purchases_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """One row per txn_id, every column as stored."""
-    return distinct_by_key(_purchases(spark, folder), "txn_id")
+    return drop_copies(_purchases(spark, folder))
 
 
 def product_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.operators import generation, model_log
 from ledgerlight.operators import requests as checks
-from ledgerlight.operators.dedup import distinct_by_key
+from ledgerlight.operators.dedup import distinct_by_key, drop_copies
 from ledgerlight.operators.models import FirstWordsModel
 from ledgerlight.plans.answers import answer_requests, answer_requests_job as answer_job
 from ledgerlight.session import run_folder
@@ -24,17 +24,22 @@ TEST_MODEL_PIECES = 8
 OUTCOMES = ("answered", checks.INVALID_BODY, checks.NO_PROMPT, checks.NOT_A_STRING)
 
 
-def _requests(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_by_key(read_gen_requests(spark, table_path(folder, "gen_requests")),
-                           "request_id")
+def _requests(spark: SparkSession, folder: str, *columns: str, by_key: bool = False) -> DataFrame:
+    """Distinct requests, keeping only `columns` (all when none are named).
+
+    by_key=True leaves them partitioned by request_id, for a join on it."""
+    raw = read_gen_requests(spark, table_path(folder, "gen_requests"))
+    if columns:
+        raw = raw.select(*columns)
+    return distinct_by_key(raw, "request_id") if by_key else drop_copies(raw)
 
 
 def _outputs(spark: SparkSession, folder: str) -> DataFrame:
     return read_model_outputs(spark, table_path(folder, "model_outputs"))
 
 
-def _validated(spark, folder):
-    return checks.validate_prompts(_requests(spark, folder))
+def _validated(spark, folder, by_key=False):
+    return checks.validate_prompts(_requests(spark, folder, "request_id", "body", by_key=by_key))
 
 
 def requests_distinct(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +49,7 @@ def requests_distinct(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_requests(spark: SparkSession, folder: str) -> DataFrame:
     """body_ok, prompt_kind and prompt per request."""
-    parsed = checks.parse_requests(_requests(spark, folder).select("request_id", "body"))
+    parsed = checks.parse_requests(_requests(spark, folder, "request_id", "body"))
     return parsed.select("request_id", "body_ok", "prompt_kind", "prompt")
 
 
@@ -77,7 +82,7 @@ def response_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def unanswered_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Valid requests the model service never logged, to be sent again."""
-    validated = checks.validate_prompts(_requests(spark, folder))
+    validated = checks.validate_prompts(_requests(spark, folder, by_key=True))
     missing = model_log.unanswered_requests(validated, _outputs(spark, folder))
     return missing.select("request_id", "received_at")
 
@@ -101,7 +106,7 @@ def format_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def responses_from_model_log(spark: SparkSession, folder: str) -> DataFrame:
     """Responses rebuilt from the log without calling the model."""
-    validated = _validated(spark, folder).select("request_id", "error")
+    validated = _validated(spark, folder, by_key=True).select("request_id", "error")
     return model_log.responses_from_model_log(validated, _outputs(spark, folder))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlight import schemas
 from ledgerlight.functions.rounding import half_up_ratio_decimal
 from ledgerlight.functions.tiers import HIGH, LOW, MEDIUM, action_of, tier_of
-from ledgerlight.operators.dedup import distinct_by_key
+from ledgerlight.operators.dedup import drop_copies
 from ledgerlight.operators.report import analysis_report
 from ledgerlight.operators.stats import product_stats
 from ledgerlight.operators.tiers import classify_products, recommend_actions
@@ -50,7 +50,7 @@ def run_sales_pipeline(sales: DataFrame, high, medium, actions: dict | None = No
 def transaction_stats(purchases: DataFrame) -> DataFrame:
     """Per-product statistics counting each txn_id once (redelivered copies
     are identical, so any copy stands for the transaction)."""
-    return product_stats(distinct_by_key(purchases, "txn_id"))
+    return product_stats(drop_copies(purchases))
 
 
 def sales_stats_job(spark: SparkSession, purchases_path: str, out_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def sales_report_job(spark: SparkSession, purchases_path: str, out_dir: str, hig
     """End-to-end job: purchases in; statistics (each transaction once) and
     the nested report out, both as JSON under `out_dir`; returns the report
     as written."""
-    sales = distinct_by_key(read_purchases(spark, purchases_path), "txn_id")
+    sales = drop_copies(read_purchases(spark, purchases_path))
     return run_sales_pipeline(sales, high, medium, actions, out_dir)
 
 

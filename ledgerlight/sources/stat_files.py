@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.json_values import (
-    is_null_or_kind, is_null_or_whole_number, json_kind, member, single_json_value)
+    is_null_or_kind, is_null_or_whole_number, json_kind, let, member, single_json_value)
 from ledgerlight.schemas import PRODUCT_TOTAL
 
 RECORD_FIELDS = ["product", "total_revenue", "total_quantity", "transaction_count", "avg_quantity"]
@@ -59,14 +59,15 @@ def parse_stat_files(stat_files: DataFrame, content: str = "content") -> DataFra
               .when(array_layout, as_array)
               .otherwise(as_lines))
     keep = [c for c in stat_files.columns if c != content]
-    step = stat_files.select(*keep, values.alias("_values"))
-    readable = F.col("_values").isNotNull() & F.coalesce(
-        F.forall("_values", _record_ok), F.lit(False))
-    return step.select(
-        *keep,
-        readable.alias("readable"),
-        F.when(readable, F.transform("_values", _record)).alias("records"),
-    )
+
+    def judge(vals):
+        ok = vals.isNotNull() & F.coalesce(F.forall(vals, _record_ok), F.lit(False))
+        return let(ok, lambda readable: F.struct(
+            readable.alias("readable"),
+            F.when(readable, F.transform(vals, _record)).alias("records")))
+
+    parsed = let(values, judge)
+    return stat_files.select(*keep, parsed.alias("_p")).select(*keep, "_p.readable", "_p.records")
 
 
 def records_of(parsed: DataFrame) -> DataFrame:
