@@ -184,34 +184,40 @@ def best_three_split(totals: DataFrame, value: str = "total_revenue",
         got = points.where(F.col("k").isin(list(ks))).collect()
         return {r["k"]: (r["W"], r["S"], r["Q"]) for r in got}
 
-    half = max(1, block_rows // 2)
-    js = sorted(set([2, m - 1] + list(range(2, m - 1, half))))
-    vals = point_values(js)
-    opt = _scan(points, [(j, 1, j - 1, *vals[j]) for j in js])
-    while True:
-        heavy, blocks = [], []
-        for a, b in zip(js, js[1:]):
-            ja, jb = a + 1, b - 1
-            if ja > jb:
-                continue
-            ia, ib = opt[a][1], opt[b][1]
-            if (jb - ja + 1) + (ib - ia + 1) > block_rows and jb > ja:
-                heavy.append(((ja + jb) // 2, ia, ib))
-            else:
-                blocks.append((len(blocks), ja, jb, ia, ib))
-        if not heavy:
-            break
-        vals = point_values(h[0] for h in heavy)
-        opt.update(_scan(points, [(j, ia, ib, *vals[j]) for j, ia, ib in heavy]))
-        js = sorted(set(js) | {h[0] for h in heavy})
-    bvals = point_values(js)
-    # candidates are (total cost, i, j); ties go to the smallest i, then j
-    best = min((opt[j][0] + float(_cost(*bvals[j], *totals_m)), opt[j][1], j) for j in js)
+    best = None
+    if 2 * (m - 2) <= block_rows:
+        # every point fits in one block: no boundary scan needed
+        blocks = [(0, 2, m - 1, 1, m - 2)]
+    else:
+        half = max(1, block_rows // 2)
+        js = sorted(set([2, m - 1] + list(range(2, m - 1, half))))
+        vals = point_values(js)
+        opt = _scan(points, [(j, 1, j - 1, *vals[j]) for j in js])
+        while True:
+            heavy, blocks = [], []
+            for a, b in zip(js, js[1:]):
+                ja, jb = a + 1, b - 1
+                if ja > jb:
+                    continue
+                ia, ib = opt[a][1], opt[b][1]
+                if (jb - ja + 1) + (ib - ia + 1) > block_rows and jb > ja:
+                    heavy.append(((ja + jb) // 2, ia, ib))
+                else:
+                    blocks.append((len(blocks), ja, jb, ia, ib))
+            if not heavy:
+                break
+            vals = point_values(h[0] for h in heavy)
+            opt.update(_scan(points, [(j, ia, ib, *vals[j]) for j, ia, ib in heavy]))
+            js = sorted(set(js) | {h[0] for h in heavy})
+        bvals = point_values(js)
+        # candidates are (total cost, i, j); ties go to the smallest i, then j
+        best = min((opt[j][0] + float(_cost(*bvals[j], *totals_m)), opt[j][1], j) for j in js)
     if blocks:
         solved = _solve_blocks(points, blocks, totals_m, spark)
         row = solved.agg(F.min(F.struct("t", "i", "j")).alias("b")).first()["b"]
         if row is not None:
-            best = min(best, (row["t"], row["i"], row["j"]))
+            cand = (row["t"], row["i"], row["j"])
+            best = cand if best is None else min(best, cand)
     cut_rows = points.where(F.col("k").isin([best[1], best[2]])).collect()
     vmap = {r["k"]: r["v"] for r in cut_rows}
     return [vmap[best[1]], vmap[best[2]]], m
@@ -220,8 +226,16 @@ def best_three_split(totals: DataFrame, value: str = "total_revenue",
 def learned_revenue_tiers(stats: DataFrame, metric: str = "total_revenue",
                           block_rows: int = 200_000, work_dir: str | None = None) -> DataFrame:
     """product, metric and category from the best three-group split of the
-    non-null totals; null totals are Low."""
-    cuts, m = best_three_split(stats, metric, block_rows, work_dir)
+    non-null totals; null totals are Low.
+
+    The (product, metric) pairs are written once to the work folder, so the
+    upstream aggregation runs once although the search reads them several
+    times."""
+    spark = stats.sparkSession
+    work = work_dir or run_folder(spark, "learned_tiers")
+    stats.select("product", metric).write.mode("overwrite").parquet(f"{work}/totals")
+    stats = spark.read.parquet(f"{work}/totals")
+    cuts, m = best_three_split(stats, metric, block_rows, work)
     v = F.col(metric).cast("double")
     if m >= 3:
         low_cut, high_cut = cuts
