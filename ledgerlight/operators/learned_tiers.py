@@ -60,13 +60,17 @@ def _prefix_points(distinct: DataFrame, rows_per_range: int, work: str):
                          F.sum(F.col("w") * F.col("v")).alias("sv")).first()
     m = stats["m"]
     if m == 0:
-        return None, 0
+        return None, 0, None
     mean = stats["sv"] / stats["n"]
     ranges = max(1, math.ceil(m / rows_per_range))
-    ranged = (distinct.repartitionByRange(ranges, "v")
-              .select("v", "w", F.spark_partition_id().alias("_r")))
-    ranged.write.mode("overwrite").parquet(f"{work}/ranged")
-    ranged = spark.read.parquet(f"{work}/ranged")
+    if ranges == 1:
+        ranged = distinct.coalesce(1).select("v", "w", F.lit(0).alias("_r"))
+    else:
+        # range bounds come from a sample, so fix the assignment by writing it
+        ranged = (distinct.repartitionByRange(ranges, "v")
+                  .select("v", "w", F.spark_partition_id().alias("_r")))
+        ranged.write.mode("overwrite").parquet(f"{work}/ranged")
+        ranged = spark.read.parquet(f"{work}/ranged")
     c = F.col("v") - F.lit(mean)
     ranged = ranged.select("_r", "v", "w", (F.col("w") * c).alias("sw"),
                            (F.col("w") * c * c).alias("qw"))
@@ -87,7 +91,7 @@ def _prefix_points(distinct: DataFrame, rows_per_range: int, work: str):
                       (F.sum("sw").over(win) + F.col("s0")).alias("S"),
                       (F.sum("qw").over(win) + F.col("q0")).alias("Q")))
     points.write.mode("overwrite").parquet(f"{work}/points")
-    return spark.read.parquet(f"{work}/points"), m
+    return spark.read.parquet(f"{work}/points"), m, (float(acc[1]), acc[2], acc[3])
 
 
 def _scan(points: DataFrame, bounds: list) -> dict:
@@ -173,12 +177,10 @@ def best_three_split(totals: DataFrame, value: str = "total_revenue",
                 .groupBy(F.col(value).cast("double").alias("v"))
                 .agg(F.count(F.lit(1)).alias("w")))
     work = work_dir or run_folder(spark, "learned_tiers")
-    points, m = _prefix_points(distinct, block_rows, work)
+    points, m, totals_m = _prefix_points(distinct, block_rows, work)
     if m < 3:
         vals = sorted(r["v"] for r in distinct.collect())
         return vals, m
-    ends = points.where(F.col("k").isin(m)).first()
-    totals_m = (ends["W"], ends["S"], ends["Q"])
 
     def point_values(ks):
         got = points.where(F.col("k").isin(list(ks))).collect()

@@ -139,3 +139,11 @@ def test_sales_plan_stays_in_the_jvm(spark):
     df = _analysis(spark, GOLDEN)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_generated_sales_do_not_depend_on_partitions(spark):
+    from ledgerlight.sources.generate import generate_sales
+    a = product_stats(generate_sales(spark, 5000, 40, seed=3, partitions=1)).collect()
+    b = product_stats(generate_sales(spark, 5000, 40, seed=3, partitions=7)).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    assert len(a) == 40 and sum(r.transaction_count for r in a) == 5000
