@@ -43,12 +43,14 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of the session.
 
     Steps that run Python inside tasks (model calls, the learned-tier solver)
-    need it there. When the package is installed on the executors or given
-    with --py-files this only records that it was checked; otherwise it zips
-    the package once per session and adds it with addPyFile, the same way
-    --py-files would."""
+    need it there. On a cluster, install the package on the executors or pass
+    it with --py-files. In local mode the package is zipped once per session
+    and added with addPyFile, the same way --py-files would add it."""
     if spark.conf.get(_SHIPPED_CONF, None):
         return
+    if not spark.sparkContext.master.startswith("local"):
+        spark.conf.set(_SHIPPED_CONF, "executors")
+        return
     import os
     import zipfile
 
