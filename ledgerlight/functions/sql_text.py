@@ -1,4 +1,4 @@
-"""SQL text fragments shared by the reference queries (plain ANSI-style SQL,
+"""SQL text fragments shared by the equivalent SQL queries (plain ANSI-style SQL,
 run by DuckDB in the tests) that restate what each Spark query returns."""
 
 

@@ -40,3 +40,23 @@ def responses_from_model_log(validated: DataFrame, outputs: DataFrame) -> DataFr
     kept = kept.withColumn("model", F.when(F.col("error").isNull(), F.col("model")))
     answered = format_responses(first_completion(kept))
     return answered.select("request_id", "error", "result", "model", "response")
+
+
+def model_call_summary(outputs: DataFrame) -> DataFrame:
+    """Per model in the log: calls, distinct requests, retries (attempt > 1),
+    calls without any completion (null or empty list), calls with more than
+    one completion, and calls whose first completion is the empty string.
+
+    One aggregate on the model name, with a partial step in every task; the
+    distinct request count uses a second, partial-aggregated grouping on
+    (model, request_id), so a busy model does not gather its calls in one task."""
+    comps = F.col("completions")
+    n = F.size(comps)
+    return outputs.groupBy("model").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_distinct("request_id").alias("requests"),
+        F.count_if(F.col("attempt") > 1).alias("retries"),
+        F.count_if(comps.isNull() | (n == 0)).alias("no_completion"),
+        F.count_if(n > 1).alias("several_completions"),
+        F.count_if(F.get(comps, 0) == "").alias("empty_first_completion"),
+    )

@@ -146,8 +146,8 @@ def sales_report_job(spark: SparkSession, folder: str) -> DataFrame:
                       HIGH_REVENUE, MEDIUM_REVENUE)
 
 
-# Reference SQL (DuckDB, over the tables registered as views under their
-# names) restating what the queries above return; the tests compare them.
+# Equivalent SQL (DuckDB, over the tables registered as views under their
+# names) stating what the queries above return; the tests compare them.
 
 _STATS = sql.stats_select("purchases")
 _TIER = sql.tier("total_revenue", "20000.00", "2000.00")

@@ -110,6 +110,11 @@ def responses_from_model_log(spark: SparkSession, folder: str) -> DataFrame:
     return model_log.responses_from_model_log(validated, _outputs(spark, folder))
 
 
+def model_call_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls, retries and missing or empty completions per model in the log."""
+    return model_log.model_call_summary(_outputs(spark, folder))
+
+
 def answer_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     """The batch answering job with the test model, writing to a new run folder."""
     return answer_job(spark, table_path(folder, "gen_requests"), run_folder(spark, "answers"),
@@ -121,7 +126,7 @@ def answer_with_test_model(requests: DataFrame) -> DataFrame:
     return answer_requests(requests, FirstWordsModel(), max_tokens=TEST_MODEL_PIECES)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for the
+# Equivalent SQL (DuckDB, tables registered as views under their names) for the
 # queries that need no JSON decoding.
 
 REQUESTS_DISTINCT_SQL = "SELECT DISTINCT * FROM gen_requests"
@@ -135,3 +140,11 @@ FIRST_COMPLETION_SQL = (
     "CASE WHEN len(completions) > 0 THEN completions[1] END AS result, "
     "CASE WHEN completions IS NULL OR len(completions) = 0 THEN 'No completion returned' END AS error "
     "FROM model_outputs")
+
+MODEL_CALL_SUMMARY_SQL = (
+    "SELECT model, COUNT(*) AS calls, COUNT(DISTINCT request_id) AS requests, "
+    "COUNT(*) FILTER (WHERE attempt > 1) AS retries, "
+    "COUNT(*) FILTER (WHERE completions IS NULL OR len(completions) = 0) AS no_completion, "
+    "COUNT(*) FILTER (WHERE len(completions) > 1) AS several_completions, "
+    "COUNT(*) FILTER (WHERE len(completions) > 0 AND completions[1] = '') AS empty_first_completion "
+    "FROM model_outputs GROUP BY model")

@@ -47,7 +47,7 @@ def lineitem_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Equivalent SQL (DuckDB, tables registered as views under their names).
 
 _SALES = ("(SELECT l_partkey AS product, CAST(l_quantity AS BIGINT) AS quantity, "
           "CAST(l_extendedprice AS DECIMAL(18,2)) AS revenue FROM lineitem)")

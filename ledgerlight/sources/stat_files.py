@@ -60,13 +60,13 @@ def parse_stat_files(stat_files: DataFrame, content: str = "content") -> DataFra
               .otherwise(as_lines))
     keep = [c for c in stat_files.columns if c != content]
 
-    def judge(vals):
+    def assess(vals):
         ok = vals.isNotNull() & F.coalesce(F.forall(vals, _record_ok), F.lit(False))
         return let(ok, lambda readable: F.struct(
             readable.alias("readable"),
             F.when(readable, F.transform(vals, _record)).alias("records")))
 
-    parsed = let(values, judge)
+    parsed = let(values, assess)
     return stat_files.select(*keep, parsed.alias("_p")).select(*keep, "_p.readable", "_p.records")
 
 

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, against plain-Python versions over the
+"""Queries without equivalent SQL, against plain-Python versions over the
 same tables."""
 
 import json

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB on the same tables."""
+"""Each query against its equivalent SQL, run by DuckDB on the same tables."""
 
 import pytest
 
@@ -9,6 +9,7 @@ PAIRS = [
     (requests.requests_distinct, requests.REQUESTS_DISTINCT_SQL),
     (requests.latest_model_outputs, requests.LATEST_MODEL_OUTPUTS_SQL),
     (requests.first_completion, requests.FIRST_COMPLETION_SQL),
+    (requests.model_call_summary, requests.MODEL_CALL_SUMMARY_SQL),
     (purchases.purchases_distinct, purchases.PURCHASES_DISTINCT_SQL),
     (purchases.product_stats, purchases.PRODUCT_STATS_SQL),
     (purchases.product_stats_from_price, purchases.PRODUCT_STATS_FROM_PRICE_SQL),
