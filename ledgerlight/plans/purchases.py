@@ -10,23 +10,11 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlight.functions import sql_text as sql
+from ledgerlight.operators import learned_tiers, ranking, report, stats, tiers
 from ledgerlight.operators.dedup import drop_copies
-from ledgerlight.operators.learned_tiers import learned_revenue_tiers as learn_tiers
-from ledgerlight.operators.ranking import best_performer as top_one
-from ledgerlight.operators.ranking import top_products as top_n
-from ledgerlight.operators.report import analysis_report as build_report
-from ledgerlight.operators.stats import approx_product_count as approx_count
-from ledgerlight.operators.stats import product_stats as stats_of
-from ledgerlight.operators.stats import product_stats_from_price as stats_from_price
-from ledgerlight.operators.stats import sales_summary as summary_of
-from ledgerlight.operators.tiers import category_distribution as distribution_of
-from ledgerlight.operators.tiers import classify_products as classify
-from ledgerlight.plans.sales import product_analysis as analysis_of
-from ledgerlight.plans.sales import sales_report_job as report_job
-from ledgerlight.plans.sales import sales_stats_job as stats_job
+from ledgerlight.plans import sales
 from ledgerlight.session import run_folder
 from ledgerlight.sources import json_files
 from ledgerlight.sources.tables import read_purchases, table_path
@@ -42,11 +30,11 @@ def _purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stats(spark, folder):
-    return stats_of(_purchases(spark, folder))
+    return stats.product_stats(_purchases(spark, folder))
 
 
 def _analysis(spark, folder):
-    return analysis_of(_stats(spark, folder), HIGH_REVENUE, MEDIUM_REVENUE)
+    return sales.product_analysis(_stats(spark, folder), HIGH_REVENUE, MEDIUM_REVENUE)
 
 
 def purchases_distinct(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,18 +49,18 @@ def product_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_stats_from_price(spark: SparkSession, folder: str) -> DataFrame:
     """Per-product statistics with revenue recomputed as quantity * unit_price."""
-    return stats_from_price(_purchases(spark, folder))
+    return stats.product_stats_from_price(_purchases(spark, folder))
 
 
 def classify_products(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics plus revenue tier."""
-    return classify(_stats(spark, folder), HIGH_REVENUE, MEDIUM_REVENUE)
+    return tiers.classify_products(_stats(spark, folder), HIGH_REVENUE, MEDIUM_REVENUE)
 
 
 def classify_by_quantity(spark: SparkSession, folder: str) -> DataFrame:
     """Tier on units sold: >= 500 High, >= 100 Medium, else Low."""
-    stats = _stats(spark, folder).select("product", "total_quantity")
-    return classify(stats, HIGH_QUANTITY, MEDIUM_QUANTITY, metric="total_quantity")
+    totals = _stats(spark, folder).select("product", "total_quantity")
+    return tiers.classify_products(totals, HIGH_QUANTITY, MEDIUM_QUANTITY, metric="total_quantity")
 
 
 def recommend_actions(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,45 +75,47 @@ def product_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Product count, revenue and mean revenue per product."""
-    return summary_of(_stats(spark, folder))
+    return stats.sales_summary(_stats(spark, folder))
 
 
 def category_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Products per tier, three rows."""
-    return distribution_of(classify(_stats(spark, folder), HIGH_REVENUE, MEDIUM_REVENUE))
+    classified = tiers.classify_products(_stats(spark, folder), HIGH_REVENUE, MEDIUM_REVENUE)
+    return tiers.category_distribution(classified)
 
 
 def best_performer(spark: SparkSession, folder: str) -> DataFrame:
     """The top product by revenue with its tier and action."""
-    return top_one(_analysis(spark, folder))
+    return ranking.best_performer(_analysis(spark, folder))
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the highest revenue, ranked."""
-    return top_n(_stats(spark, folder).select("product", "total_revenue"), 10)
+    return ranking.top_products(_stats(spark, folder).select("product", "total_revenue"), 10)
 
 
 def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
     """The nested summary and best-performer report."""
-    return build_report(_analysis(spark, folder))
+    return report.analysis_report(_analysis(spark, folder))
 
 
 def learned_revenue_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Tiers from the best three-group split of product revenue totals."""
-    return learn_tiers(_stats(spark, folder).select("product", "total_revenue"))
+    totals = _stats(spark, folder).select("product", "total_revenue")
+    return learned_tiers.learned_revenue_tiers(totals)
 
 
 def approx_product_count(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct products."""
-    return approx_count(_purchases(spark, folder))
+    return stats.approx_product_count(_purchases(spark, folder))
 
 
 def write_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the report as JSON to a new run folder, then read it back."""
     out = run_folder(spark, "report")
-    report = build_report(_analysis(spark, folder))
-    json_files.write_report(report, out)
-    return json_files.read_report(spark, out, report.schema)
+    built = report.analysis_report(_analysis(spark, folder))
+    json_files.write_report(built, out)
+    return json_files.read_report(spark, out, built.schema)
 
 
 def write_product_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,13 +127,14 @@ def write_product_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     """The aggregation job, writing to a new run folder."""
-    return stats_job(spark, table_path(folder, "purchases"), run_folder(spark, "sales_stats"))
+    return sales.sales_stats_job(spark, table_path(folder, "purchases"),
+                                 run_folder(spark, "sales_stats"))
 
 
 def sales_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The end-to-end report job, writing to a new run folder."""
-    return report_job(spark, table_path(folder, "purchases"), run_folder(spark, "sales_report"),
-                      HIGH_REVENUE, MEDIUM_REVENUE)
+    return sales.sales_report_job(spark, table_path(folder, "purchases"),
+                                  run_folder(spark, "sales_report"), HIGH_REVENUE, MEDIUM_REVENUE)
 
 
 # Equivalent SQL (DuckDB, over the tables registered as views under their

@@ -1,11 +1,9 @@
 """Request decoding, the prompt check and the model step."""
 
 import math
-import sys
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from ledgerlight.operators import generation
@@ -15,6 +13,7 @@ from ledgerlight.plans import requests as plans
 from ledgerlight.plans.answers import answer_requests
 from request_rules import check, decode
 from conftest import assert_same_rows, data
+from counting_model import CountingModel, calls
 
 # Made-up request bodies covering every rule, including damaged ones.
 CASES = [
@@ -62,37 +61,15 @@ def test_against_python_rules(spark, folder):
     assert_same_rows(plans.parse_requests(spark, data(folder)).collect(), expected_parse)
 
 
-class CountingModel(FirstWordsModel):
-    """Test model that records, in a file, every prompt it receives."""
-
-    def __init__(self, log_path):
-        self.log_path = log_path
-
-    def cache_key(self):
-        return ("counting", self.log_path)
-
-    def load(self):
-        inner = FirstWordsModel().load()
-        path = self.log_path
-
-        def generate(prompts, temperature, max_tokens, seeds):
-            with open(path, "a") as fh:
-                for p in prompts:
-                    fh.write(repr((p, len(prompts))) + "\n")
-            return inner(prompts, temperature, max_tokens, seeds)
-        return generate
-
-
 def test_model_sees_valid_prompts_once(spark, tmp_dir):
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     log = f"{tmp_dir}/calls.txt"
     bodies = [b for b, _ in CASES]
     out = answer_requests(_requests(spark, bodies), CountingModel(log), max_tokens=8, batch_size=3)
     rows = out.collect()
-    calls = [eval(line) for line in open(log)]
+    seen = calls(log)
     valid = [check(b)[1] for b in bodies if check(b)[0] is None]
-    assert sorted(p for p, _ in calls) == sorted(valid)
-    assert all(n <= 3 for _, n in calls)
+    assert sorted(p for p, _ in seen) == sorted(valid)
+    assert all(n <= 3 for _, n in seen)
     for r in rows:
         assert (r.result is None) != (r.error is None)
 

@@ -4,12 +4,12 @@ batch queries do."""
 import pyarrow.parquet as pq
 
 from ledgerlight import schemas
-from ledgerlight.operators.models import FirstWordsModel
 from ledgerlight.plans import purchases, requests
 from ledgerlight.sources.json_files import read_json
 from ledgerlight.streaming.answers import answer_request_stream
 from ledgerlight.streaming.stats import outcome_count_stream, product_stats_stream
 from conftest import assert_same_rows, data
+from counting_model import CountingModel, calls
 
 
 def _split(table_file, out_dir, parts):
@@ -40,15 +40,17 @@ def _drain_in_two_runs(start_query, tmp_dir, table, parts=4):
 
 
 def test_answer_stream_resumes(spark, tmp_dir):
-    out, ck = f"{tmp_dir}/out", f"{tmp_dir}/ck"
+    out, ck, log = f"{tmp_dir}/out", f"{tmp_dir}/ck", f"{tmp_dir}/calls.txt"
 
     def start(src):
-        return answer_request_stream(spark, src, out, ck, FirstWordsModel(), max_tokens=8)
+        return answer_request_stream(spark, src, out, ck, CountingModel(log), max_tokens=8)
     _drain_in_two_runs(start, tmp_dir, "gen_requests")
     streamed = read_json(spark, out, schemas.RESPONSES).collect()
     batch = requests.answer_requests_job(spark, data("odd")).collect()
     assert len(streamed) == len({r.request_id for r in streamed})
     assert_same_rows(streamed, batch)
+    answered = [r for r in streamed if r.error is None]
+    assert len(calls(log)) == len(answered)
 
 
 def test_stats_stream_resumes(spark, tmp_dir):
