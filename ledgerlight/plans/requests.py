@@ -24,33 +24,35 @@ TEST_MODEL_PIECES = 8
 OUTCOMES = ("answered", checks.INVALID_BODY, checks.NO_PROMPT, checks.NOT_A_STRING)
 
 
-def _requests(spark: SparkSession, folder: str, *columns: str, by_key: bool = False) -> DataFrame:
-    """Distinct requests, keeping only `columns` (all when none are named).
+def _outputs(spark: SparkSession, folder: str) -> DataFrame:
+    return read_model_outputs(spark, table_path(folder, "model_outputs"))
 
-    by_key=True leaves them partitioned by request_id, for a join on it."""
-    raw = read_gen_requests(spark, table_path(folder, "gen_requests"))
-    if columns:
-        raw = raw.select(*columns)
-    return distinct_by_key(raw, "request_id") if by_key else drop_copies(raw)
 
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
+    return read_gen_requests(spark, table_path(folder, "gen_requests"))
 
-def _outputs(spark: SparkSession, folder: str) -> DataFrame:
-    return read_model_outputs(spark, table_path(folder, "model_outputs"))
 
+def _validated(spark, folder, by_key=False, keep=()):
+    """error and prompt per distinct request, plus the `keep` columns.
 
-def _validated(spark, folder, by_key=False):
-    return checks.validate_prompts(_requests(spark, folder, "request_id", "body", by_key=by_key))
+    Copies are identical, so each row is checked where it is read, before
+    the copies are removed: the decoding runs in the scan tasks, spread like
+    the input, and the shuffle carries the decoded prompt instead of the
+    raw body."""
+    checked = checks.validate_prompts(_raw(spark, folder).select("request_id", "body", *keep))
+    checked = checked.drop("body")
+    return distinct_by_key(checked, "request_id") if by_key else drop_copies(checked)
 
 
 def requests_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """One row per request_id, every column as stored."""
-    return _requests(spark, folder)
+    return drop_copies(_raw(spark, folder))
 
 
 def parse_requests(spark: SparkSession, folder: str) -> DataFrame:
     """body_ok, prompt_kind and prompt per request."""
-    parsed = checks.parse_requests(_requests(spark, folder, "request_id", "body"))
-    return parsed.select("request_id", "body_ok", "prompt_kind", "prompt")
+    parsed = checks.parse_requests(_raw(spark, folder).select("request_id", "body"))
+    return drop_copies(parsed.select("request_id", "body_ok", "prompt_kind", "prompt"))
 
 
 def validate_prompts(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +84,7 @@ def response_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def unanswered_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Valid requests the model service never logged, to be sent again."""
-    validated = checks.validate_prompts(_requests(spark, folder, by_key=True))
+    validated = _validated(spark, folder, by_key=True, keep=("received_at",))
     missing = model_log.unanswered_requests(validated, _outputs(spark, folder))
     return missing.select("request_id", "received_at")
 
