@@ -23,9 +23,12 @@ def unanswered_requests(validated: DataFrame, outputs: DataFrame) -> DataFrame:
     """Valid requests (no error) without any log row for their request_id.
 
     An anti join on request_id; when `validated` is already partitioned by
-    request_id (after deduplication) only the log side is shuffled."""
+    request_id (after deduplication) only the log side is shuffled. The log
+    side is reduced to its distinct request ids first, with a partial step in
+    every map task, so a request retried very often still sends one row per
+    task and the join's build side holds one row per key."""
     valid = validated.where(F.col("error").isNull())
-    logged = outputs.select("request_id")
+    logged = outputs.select("request_id").distinct()
     return valid.join(logged, "request_id", "left_anti")
 
 
