@@ -13,28 +13,17 @@ def _col(c) -> Column:
     return c if isinstance(c, Column) else F.col(c)
 
 
-def product_stats(sales: DataFrame, product="product", quantity="quantity",
-                  revenue="revenue") -> DataFrame:
-    """Per product: total_revenue, total_quantity, transaction_count and
-    avg_quantity (mean of non-null quantity, half-up to two places).
-
-    Sums skip nulls and are null when a product has no value; a null product
-    is its own group. `revenue` may be a column name or any Column, such as
-    quantity * unit_price. Money is summed as decimal, never as double.
-
-    Plan: one hash aggregate with a partial (map-side) step, so a product that
-    holds a large share of the rows still sends one row per map task.
-    """
+def _grouped_stats(sales: DataFrame, keys: list, quantity, revenue) -> DataFrame:
     rev = _col(revenue)
     qty = _col(quantity).cast("bigint")
-    grouped = sales.groupBy(_col(product).alias("product")).agg(
+    grouped = sales.groupBy(*keys).agg(
         F.sum(rev).alias("_rev"),
         F.sum(qty).alias("total_quantity"),
         F.count(F.lit(1)).alias("transaction_count"),
         F.count(qty).alias("_qty_rows"),
     )
     return grouped.select(
-        "product",
+        *grouped.columns[:len(keys)],
         F.col("_rev").cast(PRODUCT_TOTAL).alias("total_revenue"),
         "total_quantity",
         "transaction_count",
@@ -42,6 +31,46 @@ def product_stats(sales: DataFrame, product="product", quantity="quantity",
     )
 
 
+def product_stats(sales: DataFrame, product="product", quantity="quantity",
+                  revenue="revenue") -> DataFrame:
+    """Per product: total_revenue, total_quantity, transaction_count and
+    avg_quantity (mean of non-null quantity, half-up to two places).
+
+    Sums skip nulls and are null when a product has no value; a null product
+    is its own group. `revenue` may be a column name or any Column, such as
+    quantity * unit_price. Money is summed as decimal, never as double.
+
+    Plan: one hash aggregate with a partial (map-side) step, so a product that
+    holds a large share of the rows still sends one row per map task.
+    """
+    return _grouped_stats(sales, [_col(product).alias("product")], quantity, revenue)
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone.
+
+    Whole days are counted from the epoch in microseconds (pmod keeps days
+    before 1970 right), so no time-zone rule is applied."""
+    micros = F.unix_micros(_col(ts))
+    days = (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)
+    return F.date_from_unix_date(days.cast("int"))
+
+
+def product_stats_by_day(sales: DataFrame, sold_at="sold_at", product="product",
+                         quantity="quantity", revenue="revenue") -> DataFrame:
+    """product_stats per product and UTC sale day (`sale_day`).
+
+    Rows are placed by when they were sold, not when they were loaded, so a
+    row loaded days late still adds to its own day. Plan: one aggregate on
+    (product, sale_day) with a partial step, as in product_stats.
+    """
+    keys = [_col(product).alias("product"), utc_day(sold_at).alias("sale_day")]
+    return _grouped_stats(sales, keys, quantity, revenue)
+
+
 def line_revenue_from_price(quantity="quantity", unit_price="unit_price") -> Column:
     """Exact line revenue quantity * unit_price, null when either is null."""
     return _col(quantity).cast("decimal(20,0)") * _col(unit_price)

@@ -47,6 +47,11 @@ def product_stats(spark: SparkSession, folder: str) -> DataFrame:
     return _stats(spark, folder)
 
 
+def product_stats_by_sale_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and UTC sale day, the statistics of each transaction once."""
+    return stats.product_stats_by_day(sales.transactions(_purchases(spark, folder), "sold_at"))
+
+
 def product_stats_from_price(spark: SparkSession, folder: str) -> DataFrame:
     """Per-product statistics with revenue recomputed as quantity * unit_price."""
     return stats.product_stats_from_price(_purchases(spark, folder))
@@ -186,4 +191,11 @@ TOP_PRODUCTS_SQL = (
 
 SALES_STATS_JOB_SQL = sql.stats_select("(SELECT DISTINCT * FROM purchases)")
 
+PRODUCT_STATS_BY_SALE_DAY_SQL = (
+    "SELECT product, sale_day, CAST(SUM(revenue) AS DECIMAL(28,2)) AS total_revenue, "
+    "CAST(SUM(quantity) AS BIGINT) AS total_quantity, COUNT(*) AS transaction_count, "
+    f"{sql.mean_double('SUM(quantity)', 'COUNT(quantity)')} AS avg_quantity FROM "
+    "(SELECT DISTINCT *, DATE '1970-01-01' + CAST(floor(epoch_us(sold_at) / 86400000000) AS INTEGER) "
+    "AS sale_day FROM purchases) GROUP BY product, sale_day")
+
 WRITE_PRODUCT_STATS_SQL = _STATS

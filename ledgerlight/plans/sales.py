@@ -47,10 +47,20 @@ def run_sales_pipeline(sales: DataFrame, high, medium, actions: dict | None = No
     return report
 
 
+STAT_INPUTS = ["txn_id", "product", "quantity", "revenue"]
+
+
+def transactions(purchases: DataFrame, *extra: str) -> DataFrame:
+    """One row per transaction with the columns the statistics read, plus
+    `extra`. Redelivered copies are identical, so removing copies after the
+    projection keeps the same transactions while the shuffle carries only
+    these columns."""
+    return drop_copies(purchases.select(*STAT_INPUTS, *extra))
+
+
 def transaction_stats(purchases: DataFrame) -> DataFrame:
-    """Per-product statistics counting each txn_id once (redelivered copies
-    are identical, so any copy stands for the transaction)."""
-    return product_stats(drop_copies(purchases))
+    """Per-product statistics counting each txn_id once."""
+    return product_stats(transactions(purchases))
 
 
 def sales_stats_job(spark: SparkSession, purchases_path: str, out_dir: str) -> DataFrame:
@@ -67,7 +77,7 @@ def sales_report_job(spark: SparkSession, purchases_path: str, out_dir: str, hig
     """End-to-end job: purchases in; statistics (each transaction once) and
     the nested report out, both as JSON under `out_dir`; returns the report
     as written."""
-    sales = drop_copies(read_purchases(spark, purchases_path))
+    sales = transactions(read_purchases(spark, purchases_path))
     return run_sales_pipeline(sales, high, medium, actions, out_dir)
 
 

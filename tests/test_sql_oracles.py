@@ -1,9 +1,10 @@
 """Each query against its equivalent SQL, run by DuckDB on the same tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlight.plans import purchases, requests, shared_tables
-from conftest import assert_same_rows, data, sql_rows
+from conftest import assert_same_rows, data, spark_rows, sql_rows
 
 PAIRS = [
     (requests.requests_distinct, requests.REQUESTS_DISTINCT_SQL),
@@ -13,6 +14,7 @@ PAIRS = [
     (purchases.purchases_distinct, purchases.PURCHASES_DISTINCT_SQL),
     (purchases.product_stats, purchases.PRODUCT_STATS_SQL),
     (purchases.product_stats_from_price, purchases.PRODUCT_STATS_FROM_PRICE_SQL),
+    (purchases.product_stats_by_sale_day, purchases.PRODUCT_STATS_BY_SALE_DAY_SQL),
     (purchases.classify_products, purchases.CLASSIFY_PRODUCTS_SQL),
     (purchases.classify_by_quantity, purchases.CLASSIFY_BY_QUANTITY_SQL),
     (purchases.recommend_actions, purchases.RECOMMEND_ACTIONS_SQL),
@@ -34,6 +36,27 @@ def test_query_matches_sql(spark, folder, query, sql):
     assert_same_rows(query(spark, data(folder)).collect(), sql_rows(data(folder), sql))
 
 
+def test_sale_day_ignores_session_time_zone(spark):
+    folder = data("odd")
+    expected = spark_rows(purchases.product_stats_by_sale_day(spark, folder))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = spark_rows(purchases.product_stats_by_sale_day(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(shifted, expected)
+
+
+def test_sale_day_totals_add_up_to_product_totals(spark):
+    folder = data("sf0.01")
+    by_day = purchases.product_stats_by_sale_day(spark, folder)
+    summed = by_day.groupBy("product").agg(
+        F.sum("total_revenue").alias("r"), F.sum("transaction_count").alias("n"))
+    whole = purchases.sales_stats_job(spark, folder).select(
+        "product", "total_revenue", "transaction_count")
+    assert_same_rows(spark_rows(summed), spark_rows(whole))
+
+
 def test_lineitem_report_figures(spark):
     row = shared_tables.lineitem_sales_report(spark, data("sf0.01")).collect()[0]
     assert tuple(row) == (2000, __import__("decimal").Decimal("3183256271.63"),
