@@ -2,12 +2,14 @@
 batch queries do."""
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from ledgerlight import schemas
 from ledgerlight.plans import purchases, requests
 from ledgerlight.sources.json_files import read_json
 from ledgerlight.streaming.answers import answer_request_stream
-from ledgerlight.streaming.stats import outcome_count_stream, product_stats_stream
+from ledgerlight.streaming.stats import (
+    current_product_stats, outcome_count_stream, product_stats_stream)
 from conftest import assert_same_rows, data
 from counting_model import CountingModel, calls
 
@@ -60,6 +62,22 @@ def test_stats_stream_resumes(spark, tmp_dir):
                      purchases.sales_stats_job(spark, data("odd")).collect())
 
 
+def test_stats_stream_changes_only_resumes(spark, tmp_dir):
+    out, ck = f"{tmp_dir}/out", f"{tmp_dir}/ck"
+    _drain_in_two_runs(lambda src: product_stats_stream(spark, src, out, ck, changes_only=True),
+                       tmp_dir, "purchases")
+    assert_same_rows(current_product_stats(spark, out).collect(),
+                     purchases.sales_stats_job(spark, data("odd")).collect())
+    # each batch wrote only the products it changed: none twice, and the last
+    # batch fewer than all products (complete mode would rewrite them all)
+    written = spark.read.parquet(out)
+    assert written.groupBy("batch_id", "product").count().where("count > 1").count() == 0
+    last = written.agg(F.max("batch_id")).first()[0]
+    assert last >= 1
+    products = written.select("product").distinct().count()
+    assert written.where(F.col("batch_id") == last).count() < products
+
+
 def test_outcome_stream_resumes(spark, tmp_dir):
     out, ck = f"{tmp_dir}/out", f"{tmp_dir}/ck"
     _drain_in_two_runs(lambda src: outcome_count_stream(spark, src, out, ck), tmp_dir, "gen_requests")
