@@ -10,7 +10,9 @@ from ledgerlight.sources.json_files import read_json
 from ledgerlight.streaming.answers import answer_request_stream
 from ledgerlight.streaming.stats import (
     current_product_stats, outcome_count_stream, product_stats_stream)
+from ledgerlight.streaming.resends import current_unanswered, unanswered_request_stream
 from conftest import assert_same_rows, data
+from request_rules import check
 from counting_model import CountingModel, calls
 
 
@@ -83,3 +85,32 @@ def test_outcome_stream_resumes(spark, tmp_dir):
     _drain_in_two_runs(lambda src: outcome_count_stream(spark, src, out, ck), tmp_dir, "gen_requests")
     assert_same_rows(spark.read.parquet(out).collect(),
                      requests.response_outcome_counts(spark, data("odd")).collect())
+
+
+def test_unanswered_stream_follows_log(spark, tmp_dir):
+    import os
+    req_dir, log_dir = f"{tmp_dir}/requests", f"{tmp_dir}/log"
+    out, ck = f"{tmp_dir}/out", f"{tmp_dir}/ck"
+    os.makedirs(req_dir)
+    os.makedirs(log_dir)
+    reqs = _split(f"{data('odd')}/gen_requests.parquet", req_dir, 2)
+    logs = _split(f"{data('odd')}/model_outputs.parquet", log_dir, 2)
+
+    def run():
+        unanswered_request_stream(spark, req_dir, log_dir, out, ck).awaitTermination()
+
+    # requests first, no log yet: every valid request is waiting
+    pq.write_table(reqs[0][1], reqs[0][0])
+    run()
+    first = reqs[0][1].to_pylist()
+    waiting = {(r["request_id"], r["received_at"]) for r in first if check(r["body"])[0] is None}
+    assert_same_rows(current_unanswered(spark, out).collect(), list(waiting))
+    # the rest of the requests and the log arrive over two more runs
+    for path, piece in [reqs[1], logs[0]]:
+        pq.write_table(piece, path)
+    run()
+    pq.write_table(logs[1][1], logs[1][0])
+    run()
+    run()
+    assert_same_rows(current_unanswered(spark, out).collect(),
+                     requests.unanswered_requests(spark, data("odd")).collect())
