@@ -35,14 +35,19 @@ def _decode(requests: DataFrame, body: str = "body") -> DataFrame:
     def from_value(v):
         def from_prompt(pv):
             def from_kind(kind):
-                prompt = F.when(kind == "string", F.try_variant_get(pv, "$", "string"))
-                error = prompt_error(v.isNotNull(), kind, _falsy(pv, kind))
-                return F.struct(
-                    v.isNotNull().alias("body_ok"),
-                    kind.alias("prompt_kind"),
-                    prompt.alias("prompt"),
-                    error.alias("error"),
-                    F.when(error.isNull(), prompt).alias("valid_prompt"))
+                def from_prompt_text(text):
+                    error = prompt_error(v.isNotNull(), kind, _falsy(pv, kind, text))
+
+                    def result(err):
+                        return F.struct(
+                            v.isNotNull().alias("body_ok"),
+                            kind.alias("prompt_kind"),
+                            text.alias("prompt"),
+                            err.alias("error"),
+                            F.when(err.isNull(), text).alias("valid_prompt"))
+                    return let(error, result)
+                return let(F.when(kind == "string", F.try_variant_get(pv, "$", "string")),
+                           from_prompt_text)
             return let(F.when(v.isNotNull(), F.coalesce(json_kind(pv), F.lit("absent"))),
                        from_kind)
         return let(member(v, "prompt"), from_prompt)
@@ -60,11 +65,12 @@ def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
             .drop("_d"))
 
 
-def _falsy(pv, kind):
-    """Python-style falsiness of the prompt value: null, "", 0, false, [], {}."""
+def _falsy(pv, kind, text):
+    """Python-style falsiness of the prompt value: null, "", 0, false, [], {};
+    `text` is the prompt string when the value is a string."""
     return (F.when(kind.isNull(), F.lit(None).cast("boolean"))
             .when(kind.isin("absent", "null"), F.lit(True))
-            .when(kind == "string", F.try_variant_get(pv, "$", "string") == "")
+            .when(kind == "string", text == "")
             .when(kind == "number", F.try_variant_get(pv, "$", "double") == 0)
             .when(kind == "boolean", ~F.try_variant_get(pv, "$", "boolean"))
             .when(kind == "array", F.size(F.try_variant_get(pv, "$", "array<variant>")) == 0)
