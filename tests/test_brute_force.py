@@ -134,3 +134,59 @@ def test_answer_job(spark, folder):
         expected.append((rid, error, result))
     got = requests.answer_requests_job(spark, data(folder)).collect()
     assert_same_rows([tuple(r)[:3] for r in got], expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_format_responses(spark, folder):
+    expected = []
+    for r in pq.read_table(f"{data(folder)}/model_outputs.parquet").to_pylist():
+        comps = r["completions"]
+        body = {"result": comps[0]} if comps else {"error": "No completion returned"}
+        expected.append((r["request_id"], r["attempt"], json.dumps(body, sort_keys=True)))
+    got = [(r.request_id, r.attempt, json.dumps(json.loads(r.response), sort_keys=True))
+           for r in requests.format_responses(spark, data(folder)).collect()]
+    assert_same_rows(got, expected)
+
+
+def _report_from_stats(stats, high, medium):
+    """The nested report, built in Python from per-product statistics rows
+    (product, total_revenue, total_quantity, transaction_count, avg_quantity)."""
+    counts = {name: 0 for name in ACTIONS}
+    total, best = Decimal("0.00"), None
+    for product, rev, qty, cnt, avg in stats:
+        cat = _tier(rev, high, medium)
+        counts[cat] += 1
+        if rev is None:
+            continue
+        total += rev
+        key = (-rev, product is not None, product or "")
+        if best is None or key < best[0]:
+            best = (key, (product, rev, qty, cnt, avg, cat, ACTIONS[cat]))
+    n = len(stats)
+    avg_rev = None if n == 0 else (total / n).quantize(CENT, ROUND_HALF_UP)
+    return (n, total, avg_rev, counts), (best[1] if best else None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sales_report_job(spark, folder, tmp_dir):
+    from ledgerlight.plans import purchases, sales
+    from conftest import sql_rows
+    stats = sql_rows(data(folder), purchases.SALES_STATS_JOB_SQL)
+    (n, total, avg_rev, counts), best = _report_from_stats(
+        stats, Decimal("20000.00"), Decimal("2000.00"))
+    report = purchases.sales_report_job(spark, data(folder)).collect()
+    assert len(report) == 1
+    summary, got_best = report[0].summary, report[0].best_performer
+    assert (summary.total_products, summary.total_revenue, summary.avg_revenue_per_product) == (
+        n, total, avg_rev)
+    assert summary.category_distribution == counts
+    assert_same_rows([tuple(got_best)] if got_best else [], [best] if best else [])
+
+    out = f"{tmp_dir}/report_job"
+    sales.sales_report_job(spark, f"{data(folder)}/purchases.parquet", out,
+                           Decimal("20000.00"), Decimal("2000.00")).collect()
+    written = spark.read.json(f"{out}/product_stats").select(
+        "product", "total_revenue", "total_quantity", "transaction_count", "avg_quantity")
+    assert written.count() == len(stats)
+    lines = [json.loads(t.value) for t in spark.read.text(f"{out}/report").collect()]
+    assert len(lines) == 1 and set(lines[0]) == {"summary", "best_performer"}
