@@ -8,8 +8,13 @@ total_quantity and transaction_count as integers, each also null or missing.
 One bad record makes the whole file unreadable: a half-readable hand-off
 file is quarantined, never half-loaded.
 
-All checks run per row with JSON and array expressions in the JVM; no shuffle
-and no Python. Files are independent, so the work spreads over all tasks.
+All checks run with JSON and array expressions in the JVM, no Python.
+`parse_stat_files` checks each file in the task that reads it, for per-file
+reports. `read_product_stats` and `stat_file_rejects` instead split each file
+into its lines or array elements where it is read (cheap string and array
+work), spread those over a hash of (file_id, record_no), and check records
+there, so one file holding a large share of all records is checked by many
+tasks; an anti join on the unreadable file ids then drops whole files.
 """
 
 from __future__ import annotations
@@ -43,16 +48,23 @@ def _record(rec: Column) -> Column:
     )
 
 
-def parse_stat_files(stat_files: DataFrame, content: str = "content") -> DataFrame:
-    """One row per file: every input column but the content, `readable`, and
-    `records`, the file's records in order (null when unreadable)."""
-    text = F.col(content)
+def _layout(text: Column):
+    """blank, array_layout, the parsed array (null when the text is not one
+    JSON array) and the non-blank lines with a trailing CR dropped."""
     blank = text.rlike(r"^\s*\z")
     array_layout = text.rlike(r"^\s*\[")
     as_array = F.try_variant_get(single_json_value(text), "$", "array<variant>")
     lines = F.filter(
         F.transform(F.split(text, "\n"), lambda line: F.regexp_replace(line, r"\r\z", "")),
         lambda line: ~line.rlike(r"^\s*\z"))
+    return blank, array_layout, as_array, lines
+
+
+def parse_stat_files(stat_files: DataFrame, content: str = "content") -> DataFrame:
+    """One row per file: every input column but the content, `readable`, and
+    `records`, the file's records in order (null when unreadable)."""
+    text = F.col(content)
+    blank, array_layout, as_array, lines = _layout(text)
     as_lines = F.transform(lines, lambda line: single_json_value(line))
     values = (F.when(text.isNull(), F.lit(None))
               .when(blank, F.array().cast("array<variant>"))
@@ -82,12 +94,65 @@ def records_of(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _record_units(stat_files: DataFrame, content: str = "content") -> DataFrame:
+    """file_id, record_no and the unparsed record (`line`, or `elem` for the
+    array layout) of every file, spread over a hash of (file_id, record_no).
+
+    A file whose array does not parse, or whose content is null, has no
+    units; `_broken_files` reports it."""
+    text = F.col(content)
+    _blank, array_layout, as_array, lines = _layout(text)
+    no_text = F.lit(None).cast("string")
+    no_elem = F.lit(None).cast("variant")
+    units = (F.when(array_layout, F.transform(
+                 as_array, lambda e: F.struct(e.alias("elem"), no_text.alias("line"))))
+             .otherwise(F.transform(
+                 lines, lambda line: F.struct(no_elem.alias("elem"), line.alias("line")))))
+    exploded = stat_files.select("file_id", F.posexplode(units).alias("_pos", "_u"))
+    spread = exploded.select(
+        "file_id", (F.col("_pos") + 1).cast("bigint").alias("record_no"), "_u.elem", "_u.line")
+    return spread.repartition("file_id", "record_no")
+
+
+def _unit_value(units: DataFrame) -> Column:
+    return F.coalesce(F.col("elem"), single_json_value(F.col("line")))
+
+
+def _broken_files(stat_files: DataFrame, content: str = "content") -> DataFrame:
+    """file_id of every file that has no records because its content is null
+    or its array layout does not parse."""
+    text = F.col(content)
+    _blank, array_layout, as_array, _lines = _layout(text)
+    return stat_files.where(text.isNull() | (array_layout & as_array.isNull())).select("file_id")
+
+
+def _unreadable_ids(stat_files: DataFrame, units: DataFrame) -> DataFrame:
+    """file_id of every unreadable file, once: broken, or with a record
+    that breaks the rules.
+
+    The record check is a column that a per-file aggregate reduces, not a
+    filter, because a filter would be pushed below the spreading shuffle and
+    run where the file is read. The aggregate has a partial step, so a file
+    with many records sends one row per task. Broken files have no records,
+    so the two parts never share an id."""
+    bad = ~F.coalesce(let(_unit_value(units), lambda rec: rec.isNotNull() & _record_ok(rec)),
+                      F.lit(False))
+    per_file = units.groupBy("file_id").agg(F.bool_or(bad).alias("_any_bad"))
+    bad_records = per_file.where("_any_bad").select("file_id")
+    return bad_records.unionByName(_broken_files(stat_files))
+
+
 def read_product_stats(stat_files: DataFrame) -> DataFrame:
     """Records of all readable hand-off files; unreadable files give no rows."""
-    return records_of(parse_stat_files(stat_files))
+    units = _record_units(stat_files)
+    records = units.select("file_id", "record_no", _record(_unit_value(units)).alias("_rec"))
+    bad = _unreadable_ids(stat_files, units).withColumnRenamed("file_id", "_bad")
+    kept = records.join(bad, records["file_id"].eqNullSafe(bad["_bad"]), "left_anti")
+    return kept.select("file_id", "record_no", *[F.col(f"_rec.{f}").alias(f) for f in RECORD_FIELDS])
 
 
 def stat_file_rejects(stat_files: DataFrame) -> DataFrame:
     """file_id, path and written_at of every unreadable hand-off file."""
-    return (parse_stat_files(stat_files).where(~F.col("readable"))
-            .select("file_id", "path", "written_at"))
+    bad = _unreadable_ids(stat_files, _record_units(stat_files)).withColumnRenamed("file_id", "_bad")
+    files = stat_files.select("file_id", "path", "written_at")
+    return files.join(bad, files["file_id"].eqNullSafe(bad["_bad"]), "left_semi")

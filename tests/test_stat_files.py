@@ -98,3 +98,33 @@ def test_analysis_job(spark, tmp_dir):
     rejects = spark.read.json(f"{out}/rejects").collect()
     assert sorted(r.file_id for r in rejects) == [5, 7, 8, 9, 10, 11, 12, 13, 14, 15]
     assert spark.read.json(f"{out}/records").count() == 5
+
+
+@pytest.mark.parametrize("layout", ["lines", "array"])
+def test_large_file_is_checked_whole_after_spreading(spark, layout):
+    # made-up files: 5,000 good records each; file 2 has one bad record near its end
+    good = [f'{{"product": "p{n}", "total_revenue": {n}.25, "total_quantity": {n}}}'
+            for n in range(5000)]
+    bad = good[:4990] + ['{"product": "p4990", "total_quantity": "many"}'] + good[4991:]
+
+    def text(recs):
+        return "\n".join(recs) if layout == "lines" else "[" + ",\n".join(recs) + "]"
+
+    files = _files(spark, [(1, text(good)), (2, text(bad)), (3, text(good[:3]))])
+    got = read_product_stats(files)
+    assert got.count() == 5003
+    assert sorted(r.file_id for r in got.select("file_id").distinct().collect()) == [1, 3]
+    assert got.where("file_id = 1 and record_no = 4991").first().product == "p4990"
+    assert [r.file_id for r in stat_file_rejects(files).collect()] == [2]
+
+
+def test_record_checks_run_after_the_spreading_shuffle(spark):
+    plan = read_product_stats(_files(spark, FILES))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.split("\n")
+    spreads = [n for n, line in enumerate(lines) if "REPARTITION_BY_COL" in line]
+    assert spreads
+    # the record extraction is the parent of one spreading shuffle, the
+    # partial per-file check the grandparent of another
+    assert any("struct(product, try_variant_get" in lines[n - 1] for n in spreads)
+    assert any("partial_max" in lines[n - 2] for n in spreads)
+    assert not any("partial_max" in line for line in lines[max(spreads) + 1:])
