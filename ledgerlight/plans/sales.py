@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from ledgerlight import schemas
 from ledgerlight.functions.rounding import half_up_ratio_decimal
-from ledgerlight.functions.tiers import HIGH, LOW, MEDIUM, action_of, tier_of
+from ledgerlight.functions.tiers import HIGH, LOW, MEDIUM
 from ledgerlight.operators.dedup import drop_copies
 from ledgerlight.operators.report import analysis_report
 from ledgerlight.operators.stats import product_stats
 from ledgerlight.operators.tiers import classify_products, recommend_actions
 from ledgerlight.sources.json_files import (
     read_json, read_product_stats_json, read_report, write_json, write_product_stats, write_report)
-from ledgerlight.sources.stat_files import parse_stat_files, records_of
+from ledgerlight.sources.stat_files import checked_records, drop_unreadable
 from ledgerlight.sources.tables import read_purchases, read_stat_files
 
 
@@ -81,45 +81,41 @@ def sales_report_job(spark: SparkSession, purchases_path: str, out_dir: str, hig
     return run_sales_pipeline(sales, high, medium, actions, out_dir)
 
 
-def file_reports(parsed: DataFrame, high, medium, actions: dict | None = None) -> DataFrame:
-    """One report row per readable hand-off file, also for files without
-    records, computed from the file's own record list: no shuffle, no join.
+def file_reports(files: DataFrame, records: DataFrame) -> DataFrame:
+    """One report row per file_id of `files`, also for files without
+    records, from the file's tiered records (file_id, product,
+    total_revenue, category, recommendation).
 
     total_products counts records; total_revenue sums the non-null totals
     (0.00 if none); the mean is half-up over records; high/medium/low_count
     count records per tier; best_* describe the record with the highest
-    non-null total_revenue, ties to the smallest product (null first)."""
-    recs = F.col("records")
+    non-null total_revenue, ties to the smallest product (null first).
+    One aggregate on file_id with a partial step, so a file with many
+    records sends one row per task; the join with `files` is one row per
+    file on each side."""
+    rev = F.col("total_revenue")
     zero = F.lit(Decimal("0.00")).cast(schemas.GRAND_TOTAL)
-    revenue = F.aggregate(recs, zero, lambda acc, r: (acc + F.coalesce(
-        r["total_revenue"], F.lit(Decimal("0.00")))).cast(schemas.GRAND_TOTAL))
-    candidates = F.filter(recs, lambda r: r["total_revenue"].isNotNull())
-    best = F.array_min(F.transform(candidates, lambda r: F.struct(
-        (-r["total_revenue"]).alias("neg"), r["product"].alias("product"),
-        r["total_revenue"].alias("revenue"))))
-
-    def count_tier(name):
-        return F.size(F.filter(recs, lambda r: tier_of(r["total_revenue"], high, medium) == name))
-
-    step = parsed.where("readable").select(
-        "file_id",
-        F.size(recs).cast("bigint").alias("total_products"),
-        revenue.alias("total_revenue"),
-        count_tier(HIGH).cast("bigint").alias("high_count"),
-        count_tier(MEDIUM).cast("bigint").alias("medium_count"),
-        count_tier(LOW).cast("bigint").alias("low_count"),
-        best.alias("_best"),
-    )
-    best_category = F.when(F.col("_best").isNotNull(), tier_of(F.col("_best.revenue"), high, medium))
-    return step.select(
-        "file_id", "total_products", "total_revenue",
-        half_up_ratio_decimal(F.col("total_revenue"), F.col("total_products"))
-        .alias("avg_revenue_per_product"),
-        "high_count", "medium_count", "low_count",
+    best = F.when(rev.isNotNull(), F.struct(
+        (-rev).alias("neg"), F.col("product").alias("product"), rev.alias("revenue"),
+        F.col("category").alias("category"), F.col("recommendation").alias("recommendation")))
+    per_file = records.groupBy(F.col("file_id").alias("_fid")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.coalesce(rev, zero)).cast(schemas.GRAND_TOTAL).alias("_rev"),
+        *[F.count_if(F.col("category") == F.lit(t)).alias(f"_{t}") for t in (HIGH, MEDIUM, LOW)],
+        F.min(best).alias("_best"))
+    joined = files.select("file_id").join(
+        per_file, F.col("file_id").eqNullSafe(F.col("_fid")), "left")
+    n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
+    total = F.coalesce(F.col("_rev"), zero)
+    return joined.select(
+        "file_id", n.alias("total_products"), total.alias("total_revenue"),
+        half_up_ratio_decimal(total, n).alias("avg_revenue_per_product"),
+        *[F.coalesce(F.col(f"_{t}"), F.lit(0)).cast("bigint").alias(name)
+          for t, name in ((HIGH, "high_count"), (MEDIUM, "medium_count"), (LOW, "low_count"))],
         F.col("_best.product").alias("best_product"),
         F.col("_best.revenue").alias("best_revenue"),
-        best_category.alias("best_category"),
-        action_of(best_category, actions).alias("best_recommendation"),
+        F.col("_best.category").alias("best_category"),
+        F.col("_best.recommendation").alias("best_recommendation"),
     )
 
 
@@ -135,16 +131,25 @@ def sales_analysis_job(spark: SparkSession, stat_files_path: str, out_dir: str,
     Writes, under `out_dir`: `rejects` (file_id, path, written_at of every
     unreadable file), `records` (every record of the readable files with its
     category and recommendation) and `reports` (one report per readable
-    file). Returns the reports as written. The files are parsed once and kept
-    (memory, spilling to disk) for the three outputs."""
-    parsed = parse_stat_files(read_stat_files(spark, stat_files_path)).persist()
-    try:
-        rejects = parsed.where(~F.col("readable")).select("file_id", "path", "written_at")
-        write_json(rejects, f"{out_dir}/rejects")
-        records = tier_records(records_of(parsed), high, medium, actions)
-        write_json(records, f"{out_dir}/records")
-        reports = file_reports(parsed, high, medium, actions)
-        write_json(reports, f"{out_dir}/reports")
-        return read_json(spark, f"{out_dir}/reports", reports.schema)
-    finally:
-        parsed.unpersist()
+    file). Returns the reports as written.
+
+    Records are checked once, spread over tasks (see `checked_records`).
+    Each output is written and read back before the next uses it: the
+    rejects give the unreadable ids, and the reports aggregate the written
+    records, so no check runs twice and no file's records meet in one task."""
+    files = read_stat_files(spark, stat_files_path)
+    records, unreadable = checked_records(files)
+    listed = files.select("file_id", "path", "written_at")
+    bad = unreadable.select(F.col("file_id").alias("_bad"))
+    rejects = listed.join(bad, listed["file_id"].eqNullSafe(bad["_bad"]), "left_semi")
+    write_json(rejects, f"{out_dir}/rejects")
+    rejected = read_json(spark, f"{out_dir}/rejects", rejects.schema).select("file_id")
+    tiered = tier_records(drop_unreadable(records, rejected), high, medium, actions)
+    write_json(tiered, f"{out_dir}/records")
+    tiered = read_json(spark, f"{out_dir}/records", tiered.schema)
+    ids = files.select("file_id")
+    readable = ids.join(rejected.select(F.col("file_id").alias("_bad")),
+                        ids["file_id"].eqNullSafe(F.col("_bad")), "left_anti")
+    reports = file_reports(readable, tiered)
+    write_json(reports, f"{out_dir}/reports")
+    return read_json(spark, f"{out_dir}/reports", reports.schema)

@@ -142,15 +142,28 @@ def _unreadable_ids(stat_files: DataFrame, units: DataFrame) -> DataFrame:
     return bad_records.unionByName(_broken_files(stat_files))
 
 
-def read_product_stats(stat_files: DataFrame) -> DataFrame:
-    """Records of all readable hand-off files; unreadable files give no rows."""
+def checked_records(stat_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records, unreadable): the spread records of every file, not yet
+    filtered, and the file_id of every unreadable file. Pass both to
+    `drop_unreadable`; a job can write the ids first and pass them read back."""
     units = _record_units(stat_files)
-    records = units.select("file_id", "record_no", _record(_unit_value(units)).alias("_rec"))
-    bad = _unreadable_ids(stat_files, units).withColumnRenamed("file_id", "_bad")
+    records = units.select("file_id", "record_no", let(_unit_value(units), _record).alias("_rec"))
+    return records, _unreadable_ids(stat_files, units)
+
+
+def drop_unreadable(records: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """Records of `checked_records` whose file is not among the `unreadable`
+    file ids (null-safe), with the statistics fields as columns."""
+    bad = unreadable.select(F.col("file_id").alias("_bad"))
     kept = records.join(bad, records["file_id"].eqNullSafe(bad["_bad"]), "left_anti")
     return kept.select("file_id", "record_no", *[F.col(f"_rec.{f}").alias(f) for f in RECORD_FIELDS])
 
 
+def read_product_stats(stat_files: DataFrame) -> DataFrame:
+    """Records of all readable hand-off files; unreadable files give no rows."""
+    return drop_unreadable(*checked_records(stat_files))
+
+
 def stat_file_rejects(stat_files: DataFrame) -> DataFrame:
     """file_id, path and written_at of every unreadable hand-off file."""
     bad = _unreadable_ids(stat_files, _record_units(stat_files)).withColumnRenamed("file_id", "_bad")

@@ -128,3 +128,21 @@ def test_record_checks_run_after_the_spreading_shuffle(spark):
     assert any("struct(product, try_variant_get" in lines[n - 1] for n in spreads)
     assert any("partial_max" in lines[n - 2] for n in spreads)
     assert not any("partial_max" in line for line in lines[max(spreads) + 1:])
+
+
+def test_analysis_job_reports_large_file(spark, tmp_dir):
+    # made-up file of 5,000 records, plus one damaged file and one empty file
+    recs = [f'{{"product": "p{n:04d}", "total_revenue": {n}.50}}' for n in range(5000)]
+    src = f"{tmp_dir}/src"
+    _files(spark, [(1, "\n".join(recs)), (2, recs[0] + "\nbroken"), (3, "")]).write.parquet(
+        table_path(src, "stat_files"))
+    reports = {r.file_id: r for r in sales_analysis_job(
+        spark, table_path(src, "stat_files"), f"{tmp_dir}/out", D("4000"), D("1000")).collect()}
+    assert sorted(reports) == [1, 3]
+    r = reports[1]
+    total = sum(D(f"{n}.50") for n in range(5000))
+    assert (r.total_products, r.total_revenue, r.high_count, r.medium_count, r.low_count) == (
+        5000, total, 1000, 3000, 1000)
+    assert r.avg_revenue_per_product == D("2500.00")
+    assert (r.best_product, r.best_revenue, r.best_category) == ("p4999", D("4999.50"), "High Performer")
+    assert reports[3].total_products == 0 and reports[3].best_product is None
