@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlight.llm.components import dealt_anew
 from ledgerlight.llm.sql_words import SPACE, words
-from ledgerlight.llm.storage import stored
+from ledgerlight.llm.storage import sized, stored
 
 #: The measures and the cutoffs that are tried, strictest first.
 RULES: dict[str, tuple[Column | str, Sequence[float]]] = {
@@ -122,6 +122,7 @@ def judge_quality(docs: DataFrame, good_ids: DataFrame, rules=None, max_false: f
     cutoffs = certified_cutoffs(measures, good_ids, rules, max_false, error)
     cutoffs = cutoffs.groupBy(F.xxhash64("stratum").alias("own")).agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))  # one entry per rule
+    cutoffs = sized(cutoffs, "cutoffs")
     over = [F.coalesce((F.expr(value) if isinstance(value, str) else value) > F.get(F.array(F.col("cutoffs")[name]), F.lit(0)),
                        F.lit(False)) for name, (value, _) in rules.items()]
     rejected = over[0]

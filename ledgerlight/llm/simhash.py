@@ -19,13 +19,12 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlight.llm.components import components, dealt_anew
 from ledgerlight.llm.storage import stored
-from ledgerlight.llm.words import text_blocks
+from ledgerlight.llm.words import LOWER, text_blocks
 from ledgerlight.session import ship_package
 
 #: Fingerprints that the groups and thresholds are chosen on. They change the
@@ -56,6 +55,15 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
                     F.col("first").alias("component_id")))
 
 
+def first_of_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id",
+                    text_col: str = "text") -> DataFrame:
+    """`docs` with only the document of the smallest id of each group of near copies. Rows
+    with the same id are one document. Rows with a null id stay."""
+    groups = simhash_groups(docs, shingle, max_bits, id_col, text_col)
+    copies = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("copy")).distinct()
+    return docs.join(copies, F.col(id_col) == F.col("copy"), "left_anti")
+
+
 def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Columns `id` and `print`, the 64-bit SimHash of the lower-cased words' shingles."""
     ship_package(docs.sparkSession)
@@ -64,13 +72,11 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
 
 
 def _prints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    lower = np.arange(256, dtype=np.uint8)
-    lower[65:91] += 32
     hashed = xxhash.xxh64_intdigest
     for batch in batches:
         for block in text_blocks(batch["text"]):
             data, begins, bounds = block.spaced(np.ones(len(block.starts), dtype=bool))
-            data = lower[data].tobytes()
+            data = LOWER[data].tobytes()
             sizes = block.counts()
             counts = np.where(sizes > 0, np.maximum(sizes - shingle + 1, 1), 0)
             first = np.concatenate([[0], np.cumsum(counts)])

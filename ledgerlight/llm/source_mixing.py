@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerlight.llm.sql_words import words
+from ledgerlight.llm.storage import sized, stored
 
 #: A source is cut into this many random parts; whole parts are selected.
 PARTS = 4096
@@ -39,10 +40,10 @@ def repeats_for_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share
     name = F.col("doc").getField(source_col)
     docs = docs.select("doc", F.size(words(F.col("doc").getField(text_col))).cast("long").alias("size"),
                        name.alias("name"), F.pmod(F.xxhash64(F.lit(seed), F.col("doc").getField(id_col)), F.lit(PARTS)).alias("part"))
-    parts = docs.groupBy("name", "part").agg(F.sum("size").alias("size"))
+    parts = stored(docs.groupBy("name", "part").agg(F.sum("size").alias("size")), "mix-parts")
     targets = mix_targets(parts.groupBy("name").agg(F.sum("size").alias("source_size")), weights, share, max_epochs)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
-    targets = targets.withColumn("whole", whole)
+    targets = sized(targets.withColumn("whole", whole), "mix-targets")
     running = Window.partitionBy("name").orderBy("part")  # PARTS rows of a source at most
     chosen = (parts.withColumn("middle", F.sum("size").over(running) - F.col("size") / 2)
               .join(targets.withColumnRenamed("name", "source"), F.col("name").eqNullSafe(F.col("source")))
@@ -50,11 +51,18 @@ def repeats_for_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share
               .groupBy("name").agg(F.max("part").alias("last")))
     plan = (targets.join(chosen.withColumnRenamed("name", "source"), F.col("name").eqNullSafe(F.col("source")), "left")
             .select(F.col("name").alias("source"), "source_size", "target", "whole", F.coalesce("last", F.lit(-1)).alias("last")))
+    plan = sized(plan, "mix-plan")
     return (docs.join(plan, F.col("name").eqNullSafe(F.col("source")))
             .select("doc", "size", "source_size", "target",
                     (F.col("whole") + (F.col("part") <= F.col("last")).cast("int")).alias("repeats")))
 
 
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """`docs` with each row as often as the mix takes it; see `repeats_for_mix`."""
+    mix = repeats_for_mix(docs, **options)
+    return mix.where("repeats > 0").select("doc", F.explode(F.array_repeat(F.lit(0), F.col("repeats")))).select("doc.*")
+
+
 def mix_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_epochs: int) -> DataFrame:
     """Add `target` to a table of sources with columns `name` and `source_size`."""
     by_name = Window.orderBy(F.col("name").asc_nulls_last())  # sources, not documents

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from ledgerlight.session import run_folder
 
@@ -13,3 +13,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Rows up to which a table of groups goes to every task instead of being shuffled.
+SMALL_ROWS = 100_000
+
+
+def sized(df: DataFrame, name: str) -> DataFrame:
+    """Write `df`, a table with one short row per group, and mark it for broadcast if it has
+    no more than SMALL_ROWS rows. Joins with a larger one are shuffled."""
+    df = stored(df, name)
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df

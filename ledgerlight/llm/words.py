@@ -15,8 +15,14 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 
-_IN_WORD = np.ones(256, dtype=bool)
-_IN_WORD[[9, 10, 11, 12, 13, 32]] = False
+#: Bytes of a word: all but white space; or letters only, taking every byte beyond ASCII for one.
+IN_WORD = np.ones(256, dtype=bool)
+IN_WORD[[9, 10, 11, 12, 13, 32]] = False
+LETTERS = np.zeros(256, dtype=bool)
+LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+#: Lower case for A to Z.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX2 = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -31,9 +37,10 @@ class TextBlock:
     `data` holds the bytes, `bounds` where each text begins and ends in it,
     `starts` and `ends` the words, and `first` the number of the first word of
     each text, with the number of all words at its end. Nulls are empty texts.
+    With `letters`, words are lower-cased runs of letters.
     """
 
-    def __init__(self, texts: pa.Array, row: int):
+    def __init__(self, texts: pa.Array, row: int, letters: bool = False):
         texts = texts.cast(pa.large_string()).fill_null("")
         self.row, self.rows = row, len(texts)
         _, offsets, data = texts.buffers()
@@ -42,7 +49,9 @@ class TextBlock:
         self.bounds = at - at[0]
         self.data = (np.frombuffer(data, dtype=np.uint8, count=size, offset=int(at[0])) if size
                      else np.zeros(0, dtype=np.uint8))
-        inside = _IN_WORD[self.data]
+        if letters:
+            self.data = LOWER[self.data]
+        inside = (LETTERS if letters else IN_WORD)[self.data]
         begins, stops = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         stops[:-1] &= ~inside[1:]
@@ -89,16 +98,14 @@ def strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return whole.cast(pa.string())
 
 
-def text_blocks(texts: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Iterator[TextBlock]:
+def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES, letters: bool = False) -> Iterator[TextBlock]:
     """Cut a column into blocks of about `size` bytes, each of whole texts."""
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
     lengths = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
     block = np.cumsum(lengths, dtype=np.int64) // size
     edges = [0, *(np.flatnonzero(np.diff(block)) + 1), len(texts)]
     for lo, hi in zip(edges[:-1], edges[1:], strict=True):
         if hi > lo:
-            yield TextBlock(texts.slice(lo, hi - lo), lo)
+            yield TextBlock(texts.slice(lo, hi - lo), lo, letters)
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -126,8 +133,3 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
         out = (out ^ words[k:k + count]) * _MIX
         out ^= out >> _SHIFT
     return out
-
-
-def lists(values: np.ndarray | pa.Array, first: np.ndarray) -> pa.Array:
-    """Arrow lists whose items are values[first[i]:first[i + 1]]."""
-    return pa.ListArray.from_arrays(pa.array(first, type=pa.int32()), pa.array(values))
