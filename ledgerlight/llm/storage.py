@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame, functions as F
 
 from ledgerlight.session import run_folder
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` under the folder that the cluster names for checkpoints, and
-    read it back. Later steps start from the files, also after lost executors."""
-    path = run_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    read it back. Later steps start from the files, also after lost executors, so
+    the shuffle files of the write are removed at its end."""
+    path, conf = run_folder(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(_CLEANUP)
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
