@@ -65,13 +65,15 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, gram: int = 4
                       .mapInArrow(lambda batches: _passages(batches, min_words, gram),
                                   "row long, id long, start int, windows int, route long, words string")
                       .withColumn("key", F.xxhash64("words")), "shared-passages")
-    judged = (passages.groupBy("route", "key", "words").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-              .groupBy(F.pmod("route", F.lit(shards)))
+    distinct = stored(passages.groupBy("route", "key", "words")
+                      .agg(F.min("id").alias("low"), F.max("id").alias("high")), "distinct-passages")
+    judged = (distinct.groupBy(F.pmod("route", F.lit(shards)))
               .applyInArrow(lambda shard: _search(shard, min_words), "route long, key long, low long, bits long"))
     every = F.expr("shiftleft(1L, windows) - 1")
-    cuts = (passages.drop("words").join(judged, ["route", "key"])
-            .withColumn("bits", F.when(F.col("id") > F.col("low"), every).otherwise(F.col("bits")))
-            .where("bits != 0").groupBy("id").agg(F.collect_list(F.struct("row", "start", "bits")).alias("cuts")))
+    cuts = stored(passages.drop("words").join(judged, ["route", "key"])
+                  .withColumn("bits", F.when(F.col("id") > F.col("low"), every).otherwise(F.col("bits")))
+                  .where("bits != 0").groupBy("id")
+                  .agg(F.collect_list(F.struct("row", "start", "bits")).alias("cuts")), "cuts")
     return (docs.join(cuts, "id", "left").select("row", "id", "text", "cuts")
             .mapInArrow(lambda batches: _cut(batches, min_words),
                         f"`{id_col}` long, n_words long, n_removed long, kept_text string"))
