@@ -97,8 +97,10 @@ def _links(prints: DataFrame, max_bits: int) -> DataFrame:
     plan = plan_groups(sample, prints.count(), max_bits)
     probes = prints.select("print", F.explode(F.concat(*(
         _probes(k, bits, limit) for k, (bits, limit) in enumerate(plan) if limit >= 0))).alias("probe")).select("print", "probe.*")
-    met = (probes.groupBy("group", "value").agg(F.count("*").alias("n"), F.max("home").alias("home"))
-           .where("n > 1 and home").select(F.xxhash64("group", "value").alias("met")))
+    apart = F.bit_count(F.col("low").bitwiseXOR(F.col("high")))  # tells all where only two met
+    met = (probes.groupBy("group", "value").agg(F.count("*").alias("n"), F.max("home").alias("home"),
+                                                F.min("print").alias("low"), F.max("print").alias("high"))
+           .where(F.col("home") & ((F.col("n") > 2) | (F.col("n") == 2) & (apart <= max_bits))).select(F.xxhash64("group", "value").alias("met")))
     candidates = probes.join(met, F.xxhash64("group", "value") == F.col("met"), "left_semi").select("print").distinct()
     values = F.concat(F.array(F.lit(0).cast("long")), F.transform(F.sequence(F.lit(0), F.lit(63)),
                                                                  lambda k: F.call_function("shiftleft", F.lit(1).cast("long"), k)))
