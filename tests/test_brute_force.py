@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerlight.plans import requests, stat_files
-from conftest import assert_same_rows, data
+from table_rows import assert_same_rows, data
 from request_rules import check
 from stat_file_rules import records
 
@@ -170,7 +170,7 @@ def _report_from_stats(stats, high, medium):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_sales_report_job(spark, folder, tmp_dir):
     from ledgerlight.plans import purchases, sales
-    from conftest import sql_rows
+    from table_rows import sql_rows
     stats = sql_rows(data(folder), purchases.SALES_STATS_JOB_SQL)
     (n, total, avg_rev, counts), best = _report_from_stats(
         stats, Decimal("20000.00"), Decimal("2000.00"))

@@ -4,7 +4,7 @@ from ledgerlight.operators.models import FirstWordsModel
 from ledgerlight.plans import purchases, requests
 from ledgerlight.plans.answers import answer_requests
 from ledgerlight.sources.tables import read_gen_requests, table_path
-from conftest import data
+from table_rows import data
 
 
 def _plan(df):

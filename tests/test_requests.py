@@ -12,7 +12,7 @@ from ledgerlight.operators.requests import parse_requests, validate_prompts
 from ledgerlight.plans import requests as plans
 from ledgerlight.plans.answers import answer_requests
 from request_rules import check, decode
-from conftest import assert_same_rows, data
+from table_rows import assert_same_rows, data
 from counting_model import CountingModel, calls
 
 # Made-up request bodies covering every rule, including damaged ones.

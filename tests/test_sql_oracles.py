@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlight.plans import purchases, requests, shared_tables
-from conftest import assert_same_rows, data, spark_rows, sql_rows
+from table_rows import assert_same_rows, data, spark_rows, sql_rows
 
 PAIRS = [
     (requests.requests_distinct, requests.REQUESTS_DISTINCT_SQL),

@@ -10,7 +10,7 @@ from ledgerlight.plans import stat_files as plans
 from ledgerlight.plans.sales import sales_analysis_job
 from ledgerlight.sources.stat_files import read_product_stats, stat_file_rejects
 from ledgerlight.sources.tables import table_path
-from conftest import assert_same_rows, data
+from table_rows import assert_same_rows, data
 from stat_file_rules import records
 
 # Made-up hand-off files: each layout, and each kind of damage.

@@ -11,7 +11,7 @@ from ledgerlight.streaming.answers import answer_request_stream
 from ledgerlight.streaming.stats import (
     current_product_stats, outcome_count_stream, product_stats_stream)
 from ledgerlight.streaming.resends import current_unanswered, unanswered_request_stream
-from conftest import assert_same_rows, data
+from table_rows import assert_same_rows, data
 from request_rules import check
 from counting_model import CountingModel, calls
 
