@@ -22,7 +22,7 @@ from ledgerlight.llm.words import text_blocks
 from ledgerlight.session import ship_package
 
 #: Distinct words whose tokens a worker remembers; it forgets all beyond that.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_500_000
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_id: int = 2,
@@ -120,11 +120,11 @@ def _binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole.slice(k, 500) for whole in batches for k in range(0, len(whole), 500)):
         at = batch["at"].to_numpy()
         values = batch["ids"]
         bounds = np.frombuffer(values.buffers()[1], dtype=np.int32)[values.offset:values.offset + len(values) + 1] // 4
-        ids = np.frombuffer(values.buffers()[2], dtype="<u4", count=int(bounds[-1]))
+        ids = np.frombuffer(values.buffers()[2], dtype="<u4", count=int(bounds[-1]))[bounds[0]:]
         size = np.diff(bounds).astype(np.int64)
         pieces = (at + size - 1) // length - at // length + 1
         doc = np.repeat(np.arange(len(at)), pieces)
@@ -134,6 +134,6 @@ def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         count = np.minimum((sequence + 1) * length - at[doc], size[doc]) - start
         cuts = np.append(bounds[doc] + start, bounds[-1]) - bounds[0]
         yield pa.record_batch(
-            [batch["id"].take(pa.array(doc)), pa.array(start), pa.array(count), _binary(ids[bounds[0]:], cuts),
+            [batch["id"].take(pa.array(doc)), pa.array(start), pa.array(count), _binary(ids, cuts),
              pa.array(size[doc]), pa.array(sequence), pa.array(at[doc] + start - sequence * length)],
             names=[*("id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")])
