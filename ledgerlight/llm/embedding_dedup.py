@@ -22,7 +22,7 @@ from ledgerlight.session import ship_package
 #: Vectors that the centres are fitted on at most.
 SAMPLE = 8_000
 #: Vectors for each centre, and the most centres.
-CELL, MAX_CELLS = 400, 512
+CELL, MAX_CELLS = 4_000, 512
 #: Vectors of a cell that one task compares with the whole cell.
 SLICE = 2_000
 
