@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def _scaled_quotient(num: Column, den: Column, places: int) -> Column:
-    """num / den * 10**places rounded half away from zero, as BIGINT.
+    """num / den * 10**places rounded half away from zero, as DECIMAL(38,0).
 
     Null when either side is null or den is 0. `num` may carry up to two
     decimals (money); `den` is a whole count.
@@ -24,9 +24,10 @@ def _scaled_quotient(num: Column, den: Column, places: int) -> Column:
     # floor((2 * scale * |n| + d) / (2 * d)) = round_half_up(|n| / d * scale)
     numer = (F.abs(n) * F.lit(2 * scale) + d).cast("decimal(38,2)")
     denom = (d * F.lit(2)).cast("decimal(38,0)")
-    magnitude = F.call_function("div", numer, denom)
+    # `div` gives a BIGINT, which wraps for large quotients
+    magnitude = ((numer - numer % denom) / denom).cast("decimal(38,0)")
     signed = F.when(n < 0, -magnitude).otherwise(magnitude)
-    return F.when(d.isNull() | (d == 0), F.lit(None).cast("bigint")).otherwise(signed)
+    return F.when(d.isNull() | (d == 0), F.lit(None)).otherwise(signed)
 
 
 def half_up_ratio_double(num: Column, den: Column, places: int = 2) -> Column:
@@ -40,5 +41,5 @@ def half_up_ratio_double(num: Column, den: Column, places: int = 2) -> Column:
 
 def half_up_ratio_decimal(num: Column, den: Column, places: int = 2) -> Column:
     """num / den rounded half away from zero to `places` decimals, as DECIMAL(38, places)."""
-    q = _scaled_quotient(num, den, places).cast("decimal(38,0)")
+    q = _scaled_quotient(num, den, places)
     return (q / F.lit(10 ** places)).cast(f"decimal(38,{places})")

@@ -5,7 +5,9 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from ledgerlight.functions.rounding import half_up_ratio_decimal, half_up_ratio_double
 from ledgerlight.operators.report import analysis_report
 from ledgerlight.operators.stats import product_stats
 from ledgerlight.plans.sales import product_analysis
@@ -50,3 +52,10 @@ def test_statistics_and_laws(spark, rows):
     s = report.summary
     assert sum(s.category_distribution.values()) == s.total_products == len(got)
     assert s.total_revenue == sum((r for r, _, _, _ in got.values() if r is not None), Decimal(0))
+
+
+def test_means_of_very_large_totals_are_exact(spark):
+    row = spark.sql("select 199999999999999999.80BD money, 200000000000000000L units, 1L one").select(
+        half_up_ratio_decimal(F.col("money"), F.col("one")).alias("money"),
+        half_up_ratio_double(F.col("units"), F.col("one")).alias("units")).first()
+    assert str(row.money) == "199999999999999999.80" and row.units == 2e17
