@@ -8,23 +8,27 @@ total_quantity and transaction_count as integers, each also null or missing.
 One bad record makes the whole file unreadable: a half-readable hand-off
 file is quarantined, never half-loaded.
 
-All checks run with JSON and array expressions in the JVM, no Python.
-`parse_stat_files` checks each file in the task that reads it, for per-file
-reports. `read_product_stats` and `stat_file_rejects` instead split each file
-into its lines or array elements where it is read (cheap string and array
-work), spread those over a hash of (file_id, record_no), and check records
-there, so one file holding a large share of all records is checked by many
-tasks; an anti join on the unreadable file ids then drops whole files.
+Each file is first cut into the text of its records: lines, or the elements of
+its array, which may be of any size. They are spread over a hash of (file_id,
+record_no) and checked and read there by JSON expressions in the JVM, so one file
+holding a large share of all records is checked by many tasks. An anti join on the
+unreadable file ids then drops whole files.
 """
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.json_values import (
     is_null_or_kind, is_null_or_whole_number, json_kind, let, member, single_json_value)
 from ledgerlight.schemas import PRODUCT_TOTAL
+from ledgerlight.session import ship_package
 
 RECORD_FIELDS = ["product", "total_revenue", "total_quantity", "transaction_count", "avg_quantity"]
 
@@ -35,7 +39,15 @@ def _record_ok(rec: Column) -> Column:
             & is_null_or_kind(member(rec, "total_revenue"), "number")
             & is_null_or_kind(member(rec, "avg_quantity"), "number")
             & is_null_or_whole_number(member(rec, "total_quantity"))
-            & is_null_or_whole_number(member(rec, "transaction_count")))
+            & is_null_or_whole_number(member(rec, "transaction_count"))
+            & _fits(rec, "total_revenue", PRODUCT_TOTAL.simpleString())
+            & _fits(rec, "total_quantity", "bigint")
+            & _fits(rec, "transaction_count", "bigint"))
+
+
+def _fits(rec: Column, name: str, kind: str) -> Column:
+    """False when a number is too large for its column, which would make it null."""
+    return F.try_variant_get(rec, f"$.{name}", kind).isNotNull() | is_null_or_kind(member(rec, name))
 
 
 def _record(rec: Column) -> Column:
@@ -48,98 +60,81 @@ def _record(rec: Column) -> Column:
     )
 
 
-def _layout(text: Column):
-    """blank, array_layout, the parsed array (null when the text is not one
-    JSON array) and the non-blank lines with a trailing CR dropped."""
-    blank = text.rlike(r"^\s*\z")
-    array_layout = text.rlike(r"^\s*\[")
-    as_array = F.try_variant_get(single_json_value(text), "$", "array<variant>")
-    lines = F.filter(
-        F.transform(F.split(text, "\n"), lambda line: F.regexp_replace(line, r"\r\z", "")),
-        lambda line: ~line.rlike(r"^\s*\z"))
-    return blank, array_layout, as_array, lines
-
-
-def parse_stat_files(stat_files: DataFrame, content: str = "content") -> DataFrame:
-    """One row per file: every input column but the content, `readable`, and
-    `records`, the file's records in order (null when unreadable)."""
-    text = F.col(content)
-    blank, array_layout, as_array, lines = _layout(text)
-    as_lines = F.transform(lines, lambda line: single_json_value(line))
-    values = (F.when(text.isNull(), F.lit(None))
-              .when(blank, F.array().cast("array<variant>"))
-              .when(array_layout, as_array)
-              .otherwise(as_lines))
-    keep = [c for c in stat_files.columns if c != content]
-
-    def assess(vals):
-        ok = vals.isNotNull() & F.coalesce(F.forall(vals, _record_ok), F.lit(False))
-        return let(ok, lambda readable: F.struct(
-            readable.alias("readable"),
-            F.when(readable, F.transform(vals, _record)).alias("records")))
-
-    parsed = let(values, assess)
-    return stat_files.select(*keep, parsed.alias("_p")).select(*keep, "_p.readable", "_p.records")
-
-
-def records_of(parsed: DataFrame) -> DataFrame:
-    """One row per record of every readable file: file_id, record_no (1-based
-    position in the file) and the five statistics fields."""
-    exploded = parsed.where("readable").select(
-        "file_id", F.posexplode("records").alias("_pos", "_rec"))
-    return exploded.select(
-        "file_id",
-        (F.col("_pos") + 1).cast("bigint").alias("record_no"),
-        *[F.col(f"_rec.{f}").alias(f) for f in RECORD_FIELDS],
-    )
+_GAP = re.compile(r"[ \t\n\r]*")
+_BATCH = 10_000
+
+
+def _elements(text: str) -> Iterator[str | None]:
+    """The text of each element of a JSON array; ends with None if it is not one.
+
+    Numbers stay text here, so their size doesn't matter."""
+    decode = json.JSONDecoder(parse_int=str, parse_float=str).raw_decode
+    at = _GAP.match(text, _GAP.match(text).end() + 1).end()
+    more = text[at:at + 1] != "]"
+    while more:
+        try:
+            _, end = decode(text, at)
+        except (ValueError, RecursionError):
+            yield None
+            return
+        yield text[at:end]
+        at = _GAP.match(text, end).end()
+        more = text[at:at + 1] == ","
+        if more:
+            at = _GAP.match(text, at + 1).end()
+    if text[at:at + 1] != "]" or _GAP.match(text, at + 1).end() < len(text):
+        yield None
+
+
+def _record_texts(text: str | None) -> Iterator[str | None]:
+    """The text of each record of a file, and None where it can't be read."""
+    if text is None:
+        yield None
+    elif text.lstrip(" \t\n\r").startswith("["):
+        yield from _elements(text)
+    else:
+        for line in text.split("\n"):
+            if line.strip(" \t\n\r\x0b\f"):
+                yield line.removesuffix("\r")
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["file_id", "record_no", "line"]
+    types = [pa.int64(), pa.int64(), pa.string()]
+    for batch in batches:
+        rows = ((file_id.as_py(), k, line) for file_id, text in zip(batch["file_id"], batch["content"], strict=True)
+                for k, line in enumerate(_record_texts(text.as_py()), 1))
+        part: list = []
+        for row in rows:
+            part.append(row)
+            if len(part) == _BATCH:
+                yield pa.record_batch([pa.array(c, type=t) for c, t in zip(zip(*part, strict=True), types, strict=True)], names=names)
+                part = []
+        if part:
+            yield pa.record_batch([pa.array(c, type=t) for c, t in zip(zip(*part, strict=True), types, strict=True)], names=names)
 
 
 def _record_units(stat_files: DataFrame, content: str = "content") -> DataFrame:
-    """file_id, record_no and the unparsed record (`line`, or `elem` for the
-    array layout) of every file, spread over a hash of (file_id, record_no).
-
-    A file whose array does not parse, or whose content is null, has no
-    units; `_broken_files` reports it."""
-    text = F.col(content)
-    _blank, array_layout, as_array, lines = _layout(text)
-    no_text = F.lit(None).cast("string")
-    no_elem = F.lit(None).cast("variant")
-    units = (F.when(array_layout, F.transform(
-                 as_array, lambda e: F.struct(e.alias("elem"), no_text.alias("line"))))
-             .otherwise(F.transform(
-                 lines, lambda line: F.struct(no_elem.alias("elem"), line.alias("line")))))
-    exploded = stat_files.select("file_id", F.posexplode(units).alias("_pos", "_u"))
-    spread = exploded.select(
-        "file_id", (F.col("_pos") + 1).cast("bigint").alias("record_no"), "_u.elem", "_u.line")
-    return spread.repartition("file_id", "record_no")
-
-
-def _unit_value(units: DataFrame) -> Column:
-    return F.coalesce(F.col("elem"), single_json_value(F.col("line")))
-
-
-def _broken_files(stat_files: DataFrame, content: str = "content") -> DataFrame:
-    """file_id of every file that has no records because its content is null
-    or its array layout does not parse."""
-    text = F.col(content)
-    _blank, array_layout, as_array, _lines = _layout(text)
-    return stat_files.where(text.isNull() | (array_layout & as_array.isNull())).select("file_id")
+    """file_id, record_no and the text of each record, spread over a hash of
+    (file_id, record_no). A file without content, or whose array is not one, has
+    a record with a null text."""
+    ship_package(stat_files.sparkSession)
+    return (stat_files.select("file_id", F.col(content).alias("content"))
+            .mapInArrow(_cut, "file_id long, record_no long, line string")
+            .repartition("file_id", "record_no"))
 
 
-def _unreadable_ids(stat_files: DataFrame, units: DataFrame) -> DataFrame:
-    """file_id of every unreadable file, once: broken, or with a record
-    that breaks the rules.
+def _unreadable_ids(units: DataFrame) -> DataFrame:
+    """file_id of every file with a record that breaks the rules, once.
 
     The record check is a column that a per-file aggregate reduces, not a
     filter, because a filter would be pushed below the spreading shuffle and
     run where the file is read. The aggregate has a partial step, so a file
-    with many records sends one row per task. Broken files have no records,
-    so the two parts never share an id."""
-    bad = ~F.coalesce(let(_unit_value(units), lambda rec: rec.isNotNull() & _record_ok(rec)),
+    with many records sends one row per task."""
+    bad = ~F.coalesce(let(single_json_value(F.col("line")), lambda rec: rec.isNotNull() & _record_ok(rec)),
                       F.lit(False))
     per_file = units.groupBy("file_id").agg(F.bool_or(bad).alias("_any_bad"))
-    bad_records = per_file.where("_any_bad").select("file_id")
-    return bad_records.unionByName(_broken_files(stat_files))
+    return per_file.where("_any_bad").select("file_id")
 
 
 def checked_records(stat_files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -147,8 +142,8 @@ def checked_records(stat_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     filtered, and the file_id of every unreadable file. Pass both to
     `drop_unreadable`; a job can write the ids first and pass them read back."""
     units = _record_units(stat_files)
-    records = units.select("file_id", "record_no", let(_unit_value(units), _record).alias("_rec"))
-    return records, _unreadable_ids(stat_files, units)
+    records = units.select("file_id", "record_no", let(single_json_value(F.col("line")), _record).alias("_rec"))
+    return records, _unreadable_ids(units)
 
 
 def drop_unreadable(records: DataFrame, unreadable: DataFrame) -> DataFrame:
@@ -166,6 +161,6 @@ def read_product_stats(stat_files: DataFrame) -> DataFrame:
 
 def stat_file_rejects(stat_files: DataFrame) -> DataFrame:
     """file_id, path and written_at of every unreadable hand-off file."""
-    bad = _unreadable_ids(stat_files, _record_units(stat_files)).withColumnRenamed("file_id", "_bad")
+    bad = _unreadable_ids(_record_units(stat_files)).withColumnRenamed("file_id", "_bad")
     files = stat_files.select("file_id", "path", "written_at")
     return files.join(bad, files["file_id"].eqNullSafe(bad["_bad"]), "left_semi")

@@ -146,3 +146,11 @@ def test_analysis_job_reports_large_file(spark, tmp_dir):
     assert r.avg_revenue_per_product == D("2500.00")
     assert (r.best_product, r.best_revenue, r.best_category) == ("p4999", D("4999.50"), "High Performer")
     assert reports[3].total_products == 0 and reports[3].best_product is None
+
+
+def test_numbers_too_large_for_their_column_refuse_the_file(spark):
+    record = '{"product": "a", "total_revenue": %s, "total_quantity": %s, "transaction_count": 1, "avg_quantity": 1.5}'
+    files = [(1, record % ("5.25", "3")), (2, record % ("5.25", "12345678901234567890")), (3, record % ("1.2e29", "3")),
+             (4, f"[{record % ('1', '2')}, {record % ('2', '3')} ]\n"), (5, f"[{record % ('1', '2')}] x"), (6, f"[{record % ('1', '2')},]")]
+    table = spark.createDataFrame(files, "file_id long, content string")
+    assert sorted(r.file_id for r in read_product_stats(table).collect()) == [1, 4, 4]
