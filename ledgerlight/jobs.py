@@ -71,8 +71,11 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--high", type=Decimal, required=True, help="revenue of a High performer")
     p.add_argument("--medium", type=Decimal, required=True, help="revenue of a Medium performer")
 
-    p = sub.add_parser("sales-analysis", help="tiers and reports from hand-off statistics files")
-    p.add_argument("--stat-files", required=True)
+    p = sub.add_parser("sales-analysis", help="tiers and reports from written statistics")
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--stats", help="folder that sales-stats wrote")
+    source.add_argument("--stats-array", help="file that holds one JSON array of statistics")
+    source.add_argument("--stat-files", help="table with one hand-off file per row")
     p.add_argument("--out", required=True)
     p.add_argument("--high", type=Decimal, required=True)
     p.add_argument("--medium", type=Decimal, required=True)
@@ -111,6 +114,9 @@ def main(argv=None, spark: SparkSession | None = None) -> str:
         sales.sales_stats_job(spark, args.purchases, args.out)
     elif args.job == "sales-report":
         sales.sales_report_job(spark, args.purchases, args.out, args.high, args.medium)
+    elif args.job == "sales-analysis" and not args.stat_files:
+        sales.stats_analysis_job(spark, args.stats or args.stats_array, args.out, args.high,
+                                 args.medium, array_file=bool(args.stats_array))
     elif args.job == "sales-analysis":
         sales.sales_analysis_job(spark, args.stat_files, args.out, args.high, args.medium)
     elif args.job == "answer-requests":

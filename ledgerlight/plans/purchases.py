@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.functions import sql_text as sql
-from ledgerlight.operators import learned_tiers, ranking, report, stats, tiers
+from ledgerlight.operators import learned_tiers, ranking, report, spellings, stats, tiers
 from ledgerlight.operators.dedup import drop_copies
 from ledgerlight.plans import sales
 from ledgerlight.session import run_folder
@@ -142,6 +142,18 @@ def sales_report_job(spark: SparkSession, folder: str) -> DataFrame:
                                   run_folder(spark, "sales_report"), HIGH_REVENUE, MEDIUM_REVENUE)
 
 
+def sales_workflow_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics as JSON in a new run folder, then the analysis of that folder."""
+    run = run_folder(spark, "sales_workflow")
+    sales.sales_stats_job(spark, table_path(folder, "purchases"), f"{run}/stats")
+    return sales.stats_analysis_job(spark, f"{run}/stats", f"{run}/analysis", HIGH_REVENUE, MEDIUM_REVENUE)
+
+
+def product_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that are a rarer spelling of another one, and the revenue they hide."""
+    return spellings.minor_spellings(sales.transaction_stats(_purchases(spark, folder)))
+
+
 # Equivalent SQL (DuckDB, over the tables registered as views under their
 # names) stating what the queries above return; the tests compare them.
 
@@ -199,3 +211,14 @@ PRODUCT_STATS_BY_SALE_DAY_SQL = (
     "AS sale_day FROM purchases) GROUP BY product, sale_day")
 
 WRITE_PRODUCT_STATS_SQL = _STATS
+
+SALES_WORKFLOW_JOB_SQL = (
+    f"SELECT *, {sql.action('category')} AS recommendation FROM "
+    f"(SELECT *, {_TIER} AS category FROM ({SALES_STATS_JOB_SQL}))")
+
+PRODUCT_SPELLINGS_SQL = (
+    "SELECT product, main_product, transaction_count, total_revenue FROM "
+    "(SELECT *, first_value(product) OVER (PARTITION BY translate(trim(product, ' '), "
+    "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') "
+    "ORDER BY transaction_count DESC, product) AS main_product "
+    f"FROM ({SALES_STATS_JOB_SQL}) WHERE product IS NOT NULL) WHERE product <> main_product")

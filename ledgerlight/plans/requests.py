@@ -17,6 +17,7 @@ from ledgerlight.operators import requests as checks
 from ledgerlight.operators.dedup import distinct_by_key, drop_copies
 from ledgerlight.operators.models import FirstWordsModel
 from ledgerlight.plans.answers import answer_requests, answer_requests_job as answer_job
+from ledgerlight.plans.answers import resume_answers_job as resume_job
 from ledgerlight.session import run_folder
 from ledgerlight.sources.tables import read_gen_requests, read_model_outputs, table_path
 
@@ -123,6 +124,18 @@ def answer_requests_job(spark: SparkSession, folder: str) -> DataFrame:
                       FirstWordsModel(), max_tokens=TEST_MODEL_PIECES)
 
 
+def resume_answers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers from the log, and from the test model where the log has none, in a new run folder."""
+    return resume_job(spark, table_path(folder, "gen_requests"), table_path(folder, "model_outputs"),
+                      run_folder(spark, "resumed_answers"), FirstWordsModel(), max_tokens=TEST_MODEL_PIECES)
+
+
+def answer_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """How long clients waited for answers, per day and model."""
+    received = distinct_by_key(_raw(spark, folder).select("request_id", "received_at"), "request_id")
+    return model_log.answer_waits(received, _outputs(spark, folder))
+
+
 def answer_with_test_model(requests: DataFrame) -> DataFrame:
     """answer_requests with the deterministic test model."""
     return answer_requests(requests, FirstWordsModel(), max_tokens=TEST_MODEL_PIECES)
@@ -150,3 +163,11 @@ MODEL_CALL_SUMMARY_SQL = (
     "COUNT(*) FILTER (WHERE len(completions) > 1) AS several_completions, "
     "COUNT(*) FILTER (WHERE len(completions) > 0 AND completions[1] = '') AS empty_first_completion "
     "FROM model_outputs GROUP BY model")
+
+ANSWER_WAITS_SQL = (
+    "SELECT day, model, COUNT(*) AS answers, quantile_disc(wait, 0.5) AS median_wait_us, "
+    "quantile_disc(wait, 0.95) AS p95_wait_us, MAX(wait) AS max_wait_us FROM "
+    "(SELECT DATE '1970-01-01' + CAST(floor(epoch_us(received_at) / 86400000000) AS INTEGER) AS day, "
+    "model, epoch_us(finished_at) - epoch_us(received_at) AS wait "
+    "FROM (SELECT DISTINCT request_id, received_at FROM gen_requests) "
+    f"JOIN ({LATEST_MODEL_OUTPUTS_SQL}) USING (request_id)) GROUP BY day, model")

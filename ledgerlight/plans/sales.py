@@ -81,6 +81,20 @@ def sales_report_job(spark: SparkSession, purchases_path: str, out_dir: str, hig
     return run_sales_pipeline(sales, high, medium, actions, out_dir)
 
 
+def stats_analysis_job(spark: SparkSession, stats_dir: str, out_dir: str, high, medium,
+                       actions: dict | None = None, array_file: bool = False) -> DataFrame:
+    """Analysis of the statistics that `sales_stats_job` wrote, reading only that folder.
+
+    Writes, as JSON under `out_dir`, `products` (statistics, category and recommendation)
+    and `report`; returns the products as written. With `array_file`, `stats_dir` is a file
+    that holds one JSON array instead; Spark reads such a file in one task."""
+    stats = read_product_stats_json(spark, stats_dir, multiline=array_file)
+    write_json(product_analysis(stats, high, medium, actions), f"{out_dir}/products")
+    products = read_json(spark, f"{out_dir}/products", schemas.ANALYSIS)
+    write_report(analysis_report(products), f"{out_dir}/report")
+    return products
+
+
 def file_reports(files: DataFrame, records: DataFrame) -> DataFrame:
     """One report row per file_id of `files`, also for files without
     records, from the file's tiered records (file_id, product,

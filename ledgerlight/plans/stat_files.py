@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlight.operators import tiers
 from ledgerlight.operators.stats import merge_product_stats as merge
 from ledgerlight.plans.sales import sales_analysis_job as analysis_job
 from ledgerlight.plans.sales import tier_records
@@ -48,6 +49,13 @@ def stat_record_tiers(spark: SparkSession, folder: str) -> DataFrame:
                          "category", "recommendation")
 
 
+def tier_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that changed tier from one hand-off file to their next."""
+    files = _files(spark, folder)
+    return tiers.tier_moves(hand_off.read_product_stats(files), files,
+                            HIGH_RECORD_REVENUE, MEDIUM_RECORD_REVENUE)
+
+
 def sales_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
     """The analysis job over the hand-off files, writing to a new run folder."""
     return analysis_job(spark, table_path(folder, "stat_files"), run_folder(spark, "sales_analysis"),

@@ -69,6 +69,9 @@ RESPONSES = T.StructType([
     T.StructField("response", T.StringType()),
 ])
 
+RESUMED_RESPONSES = T.StructType(
+    RESPONSES.fields[:1] + [T.StructField("source", T.StringType())] + RESPONSES.fields[1:])
+
 
 def with_key_type(schema: T.StructType, key_type: T.DataType) -> T.StructType:
     """Copy of a statistics schema whose `product` column has another type."""

@@ -134,6 +134,48 @@ def test_answer_job(spark, folder):
         expected.append((rid, error, result))
     got = requests.answer_requests_job(spark, data(folder)).collect()
     assert_same_rows([tuple(r)[:3] for r in got], expected)
+    for row in got:
+        assert json.loads(row.response) == ({"error": row.error} if row.error else {"result": row.result})
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_resumed_answers(spark, folder):
+    reqs, latest = _requests_and_log(folder)
+    expected = []
+    for rid, r in reqs.items():
+        error, prompt = check(r["body"])
+        if error:
+            expected.append((rid, "refused", error, None))
+        elif rid not in latest:
+            expected.append((rid, "model", None, " ".join(prompt.split(" ")[:8])))
+        elif latest[rid]["completions"]:
+            expected.append((rid, "log", None, latest[rid]["completions"][0]))
+        else:
+            expected.append((rid, "log", "No completion returned", None))
+    got = requests.resume_answers_job(spark, data(folder)).collect()
+    assert_same_rows([tuple(r)[:4] for r in got], expected)
+    for row in got:
+        assert json.loads(row.response) == ({"error": row.error} if row.error else {"result": row.result})
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tier_moves(spark, folder):
+    written = {r["file_id"]: r["written_at"]
+               for r in pq.read_table(f"{data(folder)}/stat_files.parquet").to_pylist()}
+    history = defaultdict(dict)
+    files = _hand_off_records(folder)
+    for fid in sorted(files, key=lambda f: (written[f], f)):
+        for product, rev, *_ in files[fid]:
+            old = history[product].get(fid)
+            history[product][fid] = old if rev is None else rev + (old or 0)
+    expected = []
+    for product, totals in history.items():
+        steps = [(fid, rev, _tier(rev, 1_000_000, 200_000)) for fid, rev in totals.items()]
+        for (f0, r0, c0), (f1, r1, c1) in zip(steps, steps[1:]):
+            if c0 != c1:
+                change = None if r0 is None or r1 is None else r1 - r0
+                expected.append((product, f1, c1, ACTIONS[c1], f0, c0, change))
+    assert_same_rows(stat_files.tier_moves(spark, data(folder)).collect(), expected)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

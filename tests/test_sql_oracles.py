@@ -11,6 +11,7 @@ PAIRS = [
     (requests.latest_model_outputs, requests.LATEST_MODEL_OUTPUTS_SQL),
     (requests.first_completion, requests.FIRST_COMPLETION_SQL),
     (requests.model_call_summary, requests.MODEL_CALL_SUMMARY_SQL),
+    (requests.answer_waits, requests.ANSWER_WAITS_SQL),
     (purchases.purchases_distinct, purchases.PURCHASES_DISTINCT_SQL),
     (purchases.product_stats, purchases.PRODUCT_STATS_SQL),
     (purchases.product_stats_from_price, purchases.PRODUCT_STATS_FROM_PRICE_SQL),
@@ -25,6 +26,8 @@ PAIRS = [
     (purchases.top_products, purchases.TOP_PRODUCTS_SQL),
     (purchases.write_product_stats, purchases.WRITE_PRODUCT_STATS_SQL),
     (purchases.sales_stats_job, purchases.SALES_STATS_JOB_SQL),
+    (purchases.sales_workflow_job, purchases.SALES_WORKFLOW_JOB_SQL),
+    (purchases.product_spellings, purchases.PRODUCT_SPELLINGS_SQL),
     (shared_tables.lineitem_product_tiers, shared_tables.LINEITEM_PRODUCT_TIERS_SQL),
     (shared_tables.lineitem_sales_report, shared_tables.LINEITEM_SALES_REPORT_SQL),
 ]
