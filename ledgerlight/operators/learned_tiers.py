@@ -9,16 +9,16 @@ Equal totals are one point, so they always share a group.
 
 For every middle-group end j let f(j) = min_i C(0, i) + C(i, j) and opt(j) its
 smallest argmin; opt is non-decreasing in j (the cost satisfies the
-quadrangle inequality). The search runs on Spark without ever holding more
-than `block_rows` points in one task:
+quadrangle inequality). The search runs on Spark, with at most `block_rows`
+points in a block:
 
 1. Prefix sums over the distinct totals: a range partitioning, a window
    within each range, and per-range offsets (one row per range).
-2. opt(j) at a set of boundary positions, by a scan of the indexed points in
-   which every task evaluates all boundaries on its own rows. Between two
-   boundaries, opt lies between their two optima, so every block's search
-   range is known; a block too large to solve in one task gets one more
-   boundary in its middle and the scan repeats for the new boundaries only.
+2. opt(j) at the first and last j, by a scan of the points. Between two such
+   boundaries, opt lies between their two optima. While a block between two
+   boundaries and its search range hold too many points together, the j in its
+   middle becomes a boundary too. All blocks are halved in one scan, and their
+   search ranges only share end points, so a scan looks at each point about once.
 3. Each block is solved in one task (applyInPandas) by divide and conquer
    over its own search range.
 4. The best (i, j) is a global minimum; products are then tiered by the
@@ -63,14 +63,11 @@ def _prefix_points(distinct: DataFrame, rows_per_range: int, work: str):
         return None, 0, None
     mean = stats["sv"] / stats["n"]
     ranges = max(1, math.ceil(m / rows_per_range))
-    if ranges == 1:
-        ranged = distinct.coalesce(1).select("v", "w", F.lit(0).alias("_r"))
-    else:
-        # range bounds come from a sample, so fix the assignment by writing it
-        ranged = (distinct.repartitionByRange(ranges, "v")
-                  .select("v", "w", F.spark_partition_id().alias("_r")))
-        ranged.write.mode("overwrite").parquet(f"{work}/ranged")
-        ranged = spark.read.parquet(f"{work}/ranged")
+    # range bounds come from a sample, so fix the assignment by writing it
+    ranged = (distinct.repartitionByRange(ranges, "v")
+              .select("v", "w", F.spark_partition_id().alias("_r")))
+    ranged.write.mode("overwrite").parquet(f"{work}/ranged")
+    ranged = spark.read.parquet(f"{work}/ranged")
     c = F.col("v") - F.lit(mean)
     ranged = ranged.select("_r", "v", "w", (F.col("w") * c).alias("sw"),
                            (F.col("w") * c * c).alias("qw"))
@@ -84,7 +81,7 @@ def _prefix_points(distinct: DataFrame, rows_per_range: int, work: str):
         acc = [acc[0] + row["n"], acc[1] + row["w"], acc[2] + row["s"], acc[3] + row["q"]]
     off = spark.createDataFrame(offsets, "_r int, k0 long, w0 double, s0 double, q0 double")
     win = Window.partitionBy("_r").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    points = (ranged.join(F.broadcast(off), "_r")
+    points = (ranged.join(off, "_r")
               .select((F.row_number().over(Window.partitionBy("_r").orderBy("v")) + F.col("k0"))
                       .alias("k"), "v",
                       (F.sum("w").over(win) + F.col("w0")).alias("W"),
@@ -95,9 +92,9 @@ def _prefix_points(distinct: DataFrame, rows_per_range: int, work: str):
 
 
 def _scan(points: DataFrame, bounds: list) -> dict:
-    """opt and f at each boundary: bounds are (j, ilo, ihi, Wj, Sj, Qj).
-    Every task evaluates all boundaries on its own points; a global min
-    per boundary (smallest k on ties) follows."""
+    """opt and f at each boundary: bounds are (j, ilo, ihi, Wj, Sj, Qj), in order of j,
+    so that ilo and ihi ascend too. A task only looks at boundaries whose range
+    meets its points; a global min per boundary (smallest k on ties) follows."""
     import numpy as np
     import pandas as pd
     barr = np.array([b[:3] for b in bounds], dtype="int64")
@@ -105,18 +102,20 @@ def _scan(points: DataFrame, bounds: list) -> dict:
 
     def run(batches):
         for pdf in batches:
-            k = pdf["k"].to_numpy()
-            W, S, Q = pdf["W"].to_numpy(), pdf["S"].to_numpy(), pdf["Q"].to_numpy()
+            pdf = pdf.sort_values("k")
+            k, W, S, Q = (pdf[c].to_numpy() for c in POINT_COLS)
             out = []
-            for b in range(len(barr)):
-                j, lo, hi = barr[b]
-                sel = (k >= lo) & (k <= min(hi, j - 1))
-                if not sel.any():
-                    continue
-                g = (_cost(0.0, 0.0, 0.0, W[sel], S[sel], Q[sel])
-                     + _cost(W[sel], S[sel], Q[sel], *bval[b]))
-                best = int(np.argmin(g))
-                out.append((int(j), float(g[best]), int(k[sel][best])))
+            if len(k):
+                first = np.searchsorted(barr[:, 2], k[0], "left")
+                end = np.searchsorted(barr[:, 1], k[-1], "right")
+                for (j, lo, hi), at_j in zip(barr[first:end], bval[first:end]):
+                    sel = slice(np.searchsorted(k, lo, "left"), np.searchsorted(k, min(hi, j - 1), "right"))
+                    if sel.start >= sel.stop:
+                        continue
+                    g = (_cost(0.0, 0.0, 0.0, W[sel], S[sel], Q[sel])
+                         + _cost(W[sel], S[sel], Q[sel], *at_j))
+                    best = int(np.argmin(g))
+                    out.append((int(j), float(g[best]), int(k[sel][best])))
             yield pd.DataFrame(out, columns=["j", "g", "i"])
 
     found = (points.mapInPandas(run, "j long, g double, i long")
@@ -124,17 +123,48 @@ def _scan(points: DataFrame, bounds: list) -> dict:
     return {r["j"]: (r["b"]["g"], r["b"]["i"]) for r in found}
 
 
-def _solve_blocks(points: DataFrame, blocks: list, totals, spark) -> DataFrame:
-    """f(j) + C(j, m) and opt(j) for the interior positions of every block;
-    blocks are (block, ja, jb, ia, ib)."""
+def _values_at(points: DataFrame, ks) -> dict:
+    """(W, S, Q) of the points numbered `ks`."""
+    return {r["k"]: (r["W"], r["S"], r["Q"]) for r in points.where(F.col("k").isin(list(ks))).collect()}
+
+
+def find_blocks(points: DataFrame, m: int, block_rows: int):
+    """(opt, blocks): f and opt at the boundaries, and the blocks between them as
+    (block, ja, jb, ia, ib), with at most `block_rows` positions and search points each."""
+    opt: dict = {}
+    ask = [(j, 1, j - 1) for j in sorted({2, m - 1})]
+    while ask:
+        vals = _values_at(points, [j for j, _, _ in ask])
+        opt.update(_scan(points, [(j, lo, hi, *vals[j]) for j, lo, hi in ask]))
+        ask, blocks = [], []
+        js = sorted(opt)
+        for a, b in zip(js, js[1:]):
+            ja, jb, ia, ib = a + 1, b - 1, opt[a][1], opt[b][1]
+            if ja > jb:
+                continue
+            if (jb - ja + 1) + (ib - ia + 1) > block_rows:
+                ask.append(((ja + jb) // 2, ia, ib))
+            else:
+                blocks.append((len(blocks), ja, jb, ia, ib))
+    return opt, blocks
+
+
+def _solve_blocks(points: DataFrame, blocks: list, totals, block_rows: int) -> DataFrame:
+    """f(j) + C(j, m) and opt(j) for the interior positions of every block.
+
+    Points meet their blocks by an equality join on runs of `block_rows` points, of
+    which a block touches four at most."""
     import numpy as np
     import pandas as pd
     Wm, Sm, Qm = totals
-    bdf = spark.createDataFrame(blocks, "block long, ja long, jb long, ia long, ib long")
-    in_j = (F.col("k") >= F.col("ja")) & (F.col("k") <= F.col("jb"))
-    in_i = (F.col("k") >= F.col("ia")) & (F.col("k") <= F.col("ib"))
-    rows = points.join(F.broadcast(bdf), in_j | in_i).select(
-        "block", "ja", "jb", "ia", "ib", *POINT_COLS)
+
+    def runs(low, high):
+        return F.sequence(F.floor(F.col(low) / block_rows), F.floor(F.col(high) / block_rows))
+    bdf = (points.sparkSession.createDataFrame(blocks, "block long, ja long, jb long, ia long, ib long")
+           .withColumn("run", F.explode(F.array_union(runs("ja", "jb"), runs("ia", "ib")))))
+    rows = (points.withColumn("run", F.floor(F.col("k") / block_rows)).join(bdf, "run")
+            .where(F.col("k").between(F.col("ja"), F.col("jb")) | F.col("k").between(F.col("ia"), F.col("ib")))
+            .select("block", "ja", "jb", "ia", "ib", *POINT_COLS))
 
     def solve(pdf):
         pdf = pdf.sort_values("k")
@@ -182,44 +212,14 @@ def best_three_split(totals: DataFrame, value: str = "total_revenue",
         vals = sorted(r["v"] for r in distinct.collect())
         return vals, m
 
-    def point_values(ks):
-        got = points.where(F.col("k").isin(list(ks))).collect()
-        return {r["k"]: (r["W"], r["S"], r["Q"]) for r in got}
-
-    best = None
-    if 2 * (m - 2) <= block_rows:
-        # every point fits in one block: no boundary scan needed
-        blocks = [(0, 2, m - 1, 1, m - 2)]
-    else:
-        half = max(1, block_rows // 2)
-        js = sorted(set([2, m - 1] + list(range(2, m - 1, half))))
-        vals = point_values(js)
-        opt = _scan(points, [(j, 1, j - 1, *vals[j]) for j in js])
-        while True:
-            heavy, blocks = [], []
-            for a, b in zip(js, js[1:]):
-                ja, jb = a + 1, b - 1
-                if ja > jb:
-                    continue
-                ia, ib = opt[a][1], opt[b][1]
-                if (jb - ja + 1) + (ib - ia + 1) > block_rows and jb > ja:
-                    heavy.append(((ja + jb) // 2, ia, ib))
-                else:
-                    blocks.append((len(blocks), ja, jb, ia, ib))
-            if not heavy:
-                break
-            vals = point_values(h[0] for h in heavy)
-            opt.update(_scan(points, [(j, ia, ib, *vals[j]) for j, ia, ib in heavy]))
-            js = sorted(set(js) | {h[0] for h in heavy})
-        bvals = point_values(js)
-        # candidates are (total cost, i, j); ties go to the smallest i, then j
-        best = min((opt[j][0] + float(_cost(*bvals[j], *totals_m)), opt[j][1], j) for j in js)
+    opt, blocks = find_blocks(points, m, block_rows)
+    at = _values_at(points, opt)
+    # candidates are (total cost, i, j); ties go to the smallest i, then j
+    best = min((f + float(_cost(*at[j], *totals_m)), i, j) for j, (f, i) in opt.items())
     if blocks:
-        solved = _solve_blocks(points, blocks, totals_m, spark)
+        solved = _solve_blocks(points, blocks, totals_m, block_rows)
         row = solved.agg(F.min(F.struct("t", "i", "j")).alias("b")).first()["b"]
-        if row is not None:
-            cand = (row["t"], row["i"], row["j"])
-            best = cand if best is None else min(best, cand)
+        best = min(best, (row["t"], row["i"], row["j"]))
     cut_rows = points.where(F.col("k").isin([best[1], best[2]])).collect()
     vmap = {r["k"]: r["v"] for r in cut_rows}
     return [vmap[best[1]], vmap[best[2]]], m
