@@ -94,8 +94,6 @@ def parser() -> argparse.ArgumentParser:
     p = sub.add_parser("stats-stream", help="running per-product statistics")
     p.add_argument("--purchases-dir", required=True)
     p.add_argument("--out", required=True)
-    p.add_argument("--changes-only", action="store_true",
-                   help="write only the products each batch changed")
     _add_stream_options(p)
 
     p = sub.add_parser("unanswered-stream", help="valid requests without a log row")
@@ -130,7 +128,7 @@ def main(argv=None, spark: SparkSession | None = None) -> str:
                                       **_generation_options(args))
         elif args.job == "stats-stream":
             q = product_stats_stream(spark, args.purchases_dir, args.out, args.checkpoint,
-                                     available_now=once, changes_only=args.changes_only)
+                                     available_now=once)
         else:
             q = unanswered_request_stream(spark, args.requests_dir, args.outputs_dir, args.out,
                                           args.checkpoint, available_now=once)

@@ -25,13 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlight import schemas
 from ledgerlight.operators.requests import validate_prompts
 from ledgerlight.session import run_folder
+from ledgerlight.streaming.changes import change_writer, latest_rows
 from ledgerlight.streaming.common import prefer_rocksdb_state, read_table_stream, start
 
 _STATUS_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("received_at", T.TimestampType()),
     T.StructField("logged", T.BooleanType()),
-    T.StructField("batch_id", T.LongType()),
 ])
 
 
@@ -62,26 +62,17 @@ def unanswered_request_stream(spark: SparkSession, requests_dir: str, outputs_di
     requests = read_table_stream(spark, requests_dir, schemas.GEN_REQUESTS, requests_glob)
     outputs = read_table_stream(spark, outputs_dir, schemas.MODEL_OUTPUTS, outputs_glob)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-
     writer = (request_status(requests, outputs).writeStream.outputMode("update")
-              .foreachBatch(write))
+              .foreachBatch(change_writer(out_dir, _STATUS_SCHEMA, "request_id")))
     return start(writer, checkpoint, available_now)
 
 
 def current_unanswered(spark: SparkSession, out_dir: str) -> DataFrame:
     """request_id and received_at of every valid request with no log row, as
-    of the last batch of the stream writing to `out_dir`.
-
-    One aggregate on request_id (latest batch wins) with a partial step; its
-    cost grows with the rows written so far, so a scheduled job can write the
-    result as a snapshot when it is read often."""
-    changes = spark.read.schema(_STATUS_SCHEMA).parquet(out_dir)
-    latest = changes.groupBy("request_id").agg(
-        F.max_by(F.struct("received_at", "logged"), F.col("batch_id")).alias("_s"))
-    return (latest.where(F.col("_s.received_at").isNotNull() & ~F.col("_s.logged"))
-            .select("request_id", F.col("_s.received_at").alias("received_at")))
+    of the last batch of the stream writing to `out_dir`."""
+    latest = latest_rows(spark, out_dir, _STATUS_SCHEMA, "request_id")
+    return (latest.where(F.col("received_at").isNotNull() & ~F.col("logged"))
+            .select("request_id", "received_at"))
 
 
 def unanswered_requests_stream_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,19 @@
 """Streaming jobs: stopped and resumed on one checkpoint, they end where the
 batch queries do."""
 
+import os
+
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlight import schemas
 from ledgerlight.plans import purchases, requests
 from ledgerlight.sources.json_files import read_json
+from ledgerlight.streaming import changes
 from ledgerlight.streaming.answers import answer_request_stream
 from ledgerlight.streaming.stats import (
-    current_product_stats, outcome_count_stream, product_stats_stream)
+    current_outcome_counts, current_product_stats, outcome_count_stream, product_stats_stream)
 from ledgerlight.streaming.resends import current_unanswered, unanswered_request_stream
 from table_rows import assert_same_rows, data
 from request_rules import check
@@ -30,7 +34,6 @@ def _split(table_file, out_dir, parts):
 
 def _drain_in_two_runs(start_query, tmp_dir, table, parts=4):
     src = f"{tmp_dir}/src"
-    import os
     os.makedirs(src)
     pieces = _split(f"{data('odd')}/{table}.parquet", src, parts)
     half = parts // 2
@@ -57,21 +60,46 @@ def test_answer_stream_resumes(spark, tmp_dir):
     assert len(calls(log)) == len(answered)
 
 
-def test_stats_stream_resumes(spark, tmp_dir):
+def test_stats_stream_resumes_across_snapshots(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(changes, "SNAPSHOT_EVERY", 2)
     out, ck = f"{tmp_dir}/out", f"{tmp_dir}/ck"
     _drain_in_two_runs(lambda src: product_stats_stream(spark, src, out, ck), tmp_dir, "purchases")
-    assert_same_rows(spark.read.parquet(out).collect(),
-                     purchases.sales_stats_job(spark, data("odd")).collect())
-
-
-def test_stats_stream_changes_only_resumes(spark, tmp_dir):
+    pq.write_table(pq.read_table(f"{data('odd')}/purchases.parquet"), f"{tmp_dir}/src/again.parquet")
+    product_stats_stream(spark, f"{tmp_dir}/src", out, ck).awaitTermination()
+    assert os.path.exists(f"{out}/_snapshots/1/_SUCCESS")
+    expected = purchases.sales_stats_job(spark, data("odd")).collect()
+    assert_same_rows(current_product_stats(spark, out).collect(), expected)
+
+
+def test_failed_batch_leaves_previous_result(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(changes, "SNAPSHOT_EVERY", 2)
+    schema = spark.createDataFrame([], "k string, n long").schema
+
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, schema)
+
+    def current():
+        return sorted(tuple(r) for r in changes.latest_rows(spark, tmp_dir, schema, "k").collect())
+    write = changes.change_writer(tmp_dir, schema, "k")
+    for batch_id, batch in enumerate([rows(("a", 1), ("b", 1)), rows(("a", 2)), rows(("c", 3)), rows()]):
+        write(batch, batch_id)
+    before = current()
+    assert before == [("a", 2), ("b", 1), ("c", 3)]
+    broken = rows(("a", 9)).withColumn("n", F.raise_error(F.lit("broken batch")).cast("long"))
+    with pytest.raises(Exception, match="broken batch"):
+        write(broken, 4)
+    assert current() == before
+    write(rows(("a", 9)), 4)
+    assert current() == [("a", 9), ("b", 1), ("c", 3)]
+
+
+def test_stats_stream_logs_changes(spark, tmp_dir):
     out, ck = f"{tmp_dir}/out", f"{tmp_dir}/ck"
-    _drain_in_two_runs(lambda src: product_stats_stream(spark, src, out, ck, changes_only=True),
-                       tmp_dir, "purchases")
+    _drain_in_two_runs(lambda src: product_stats_stream(spark, src, out, ck), tmp_dir, "purchases")
     assert_same_rows(current_product_stats(spark, out).collect(),
                      purchases.sales_stats_job(spark, data("odd")).collect())
     # each batch wrote only the products it changed: none twice, and the last
-    # batch fewer than all products (complete mode would rewrite them all)
+    # batch fewer than all products
     written = spark.read.parquet(out)
     assert written.groupBy("batch_id", "product").count().where("count > 1").count() == 0
     last = written.agg(F.max("batch_id")).first()[0]
@@ -83,12 +111,11 @@ def test_stats_stream_changes_only_resumes(spark, tmp_dir):
 def test_outcome_stream_resumes(spark, tmp_dir):
     out, ck = f"{tmp_dir}/out", f"{tmp_dir}/ck"
     _drain_in_two_runs(lambda src: outcome_count_stream(spark, src, out, ck), tmp_dir, "gen_requests")
-    assert_same_rows(spark.read.parquet(out).collect(),
+    assert_same_rows(current_outcome_counts(spark, out).collect(),
                      requests.response_outcome_counts(spark, data("odd")).collect())
 
 
 def test_unanswered_stream_follows_log(spark, tmp_dir):
-    import os
     req_dir, log_dir = f"{tmp_dir}/requests", f"{tmp_dir}/log"
     out, ck = f"{tmp_dir}/out", f"{tmp_dir}/ck"
     os.makedirs(req_dir)
