@@ -63,6 +63,9 @@ def is_null_or_kind(value: Column, *kinds: str) -> Column:
 
 
 def is_null_or_whole_number(value: Column) -> Column:
-    """True when the member is absent, JSON null, or an integer literal."""
+    """True when the member is absent, JSON null, or a number without a fraction,
+    however it is written: 3, 3.0 or 3e0."""
+    number = F.try_variant_get(value, "$", "double")
     return let(F.schema_of_variant(value),
-               lambda t: t.isNull() | (t == "VOID") | t.rlike(WHOLE_NUMBER_TYPES))
+               lambda t: t.isNull() | (t == "VOID") | t.rlike(WHOLE_NUMBER_TYPES)
+               | (t.isin("DOUBLE", "FLOAT") & (number == F.rint(number))))

@@ -38,9 +38,9 @@ def _record(rec):
     out.append(None if r is None else Decimal(r).quantize(Decimal("0.01"), ROUND_HALF_UP))
     for key in ("total_quantity", "transaction_count"):
         v = rec.get(key)
-        if v is not None and not isinstance(v, _Int):
+        if v is not None and (not isinstance(v, (_Num, _Int)) or Decimal(v) % 1):
             return None
-        out.append(None if v is None else int(v))
+        out.append(None if v is None else int(Decimal(v)))
     a = rec.get("avg_quantity")
     if a is not None and not isinstance(a, (_Num, _Int)):
         return None

@@ -30,6 +30,8 @@ FILES = [
     (14, '{"product": "a"} trailing'),
     (15, '[{"product": "a", "product": "b"}]'),
     (16, '{"product": "x", "total_revenue": -2.5}\n{"product": "x", "total_revenue": 7}'),
+    (17, '[{"product": "a", "total_quantity": 3.0, "transaction_count": 3e0}]'),
+    (18, '[{"product": "a", "total_quantity": 25e-1}]'),
 ]
 
 
@@ -53,7 +55,7 @@ def _expected(rows):
 def test_layouts_and_damage(spark):
     files = _files(spark, FILES)
     recs, rejects = _expected(FILES)
-    assert sorted(rejects) == [5, 7, 8, 9, 10, 11, 12, 13, 14, 15]
+    assert sorted(rejects) == [5, 7, 8, 9, 10, 11, 12, 13, 14, 15, 18]
     assert_same_rows(read_product_stats(files).collect(), recs)
     assert sorted(r.file_id for r in stat_file_rejects(files).collect()) == rejects
     first = [r for r in read_product_stats(files).collect() if r.file_id == 1][0]
@@ -96,7 +98,7 @@ def test_analysis_job(spark, tmp_dir):
     r2 = reports[2]
     assert (r2.total_products, r2.best_product, r2.medium_count, r2.low_count) == (2, "a", 1, 1)
     rejects = spark.read.json(f"{out}/rejects").collect()
-    assert sorted(r.file_id for r in rejects) == [5, 7, 8, 9, 10, 11, 12, 13, 14, 15]
+    assert sorted(r.file_id for r in rejects) == [5, 7, 8, 9, 10, 11, 12, 13, 14, 15, 18]
     assert spark.read.json(f"{out}/records").count() == 5
 
 
