@@ -4,9 +4,10 @@ Vectors go to the cell of their nearest centre. A pair can lie on both sides of
 border: then each of the two is so near to the border that it also visits the
 other's cell. How near follows from the least cosine, so no pair is missed.
 
-In a cell, cosines are worked out block by block in double precision. No pair leaves
-its task: for each vector only the number of its links goes on, and one link to the
-first vector of its group there.
+Equal vectors of a label are one row with a count before they go to cells, so copies
+cost nothing there. A cell is cut into slices, and each task compares two of them, in
+double precision. No pair leaves its task: for each vector only the number of its links
+goes on, and one link to the first vector of its group there.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from ledgerlight.session import ship_package
 SAMPLE = 8_000
 #: Vectors for each centre, and the most centres.
 CELL, MAX_CELLS = 4_000, 512
-#: Vectors of a cell that one task compares with the whole cell.
-SLICE = 2_000
+#: Vectors in a slice of a cell, about; a task compares two slices.
+SLICE = 4_000
 
 
 def embedding_groups(vectors: DataFrame, min_cosine: float = 0.98, id_col: str = "vec_id",
@@ -42,26 +43,39 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = 0.98, id_col: str =
                           F.col(label_col).alias("label"))
     size = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     usable = (rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & (size > 0) & (size < float("inf")))
-              .select("id", F.struct("label", F.size("vector").alias("length")).alias("group"), "vector").distinct())
-    total = usable.count()
-    sample = usable.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()
+              .select("id", F.struct("label", F.size("vector").alias("length")).alias("group"), "vector")
+              .withColumn("key", F.xxhash64("group", "vector")))
+    unequal = stored(usable.distinct().groupBy("key", "group", "vector")
+                     .agg(F.min("id").alias("id"), F.count("*").alias("copies")), "unequal-vectors")
+    total = unequal.count()
+    sample = unequal.select("key", "vector").orderBy("key").limit(SAMPLE).select("vector").toArrow()
     centres = _centres(sample["vector"].to_pylist(), min(MAX_CELLS, 1 + total // CELL))
     reach = float(np.sqrt(2 - 2 * min_cosine))
-    cell = "struct<label:{},length:int>".format(dict(rows.dtypes)["label"])
-    members = usable.mapInArrow(lambda batches: _cells(batches, centres, reach),
-                                f"id long, group {cell}, vector array<double>, cell int, home boolean")
-    sizes = (members.groupBy("group", "cell").agg(F.count_if("home").alias("n"))
-             .select("group", "cell", F.ceil(F.col("n") / SLICE).cast("int").alias("slices")))
-    key = F.xxhash64("group", "cell")
+    group = "struct<label:{},length:int>".format(dict(rows.dtypes)["label"])
+    members = (unequal.mapInArrow(lambda batches: _cells(batches, centres, reach),
+                                  f"key long, id long, copies long, group {group}, vector array<double>, cell int, home boolean")
+               .withColumn("place", F.xxhash64("group", "cell")).drop("group", "cell"))
+    slices = lambda n: F.ceil(n / SLICE).cast("int")
+    sizes = (members.groupBy(F.col("place").alias("own"))
+             .agg(slices(F.count_if("home")).alias("asking"), slices(F.count("*")).alias("asked")).where("asking > 0"))
+    slice_of = lambda n: F.pmod(F.xxhash64("key"), F.col(n)).cast("int")
+    # Vectors at home ask all slices; all vectors are asked by all slices of those at home.
+    asks = F.when(F.col("home"), F.transform(F.sequence(F.lit(0), F.col("asked") - 1),
+                                             lambda k: F.struct(slice_of("asking").alias("a"), k.alias("b"))))
+    told = F.transform(F.sequence(F.lit(0), F.col("asking") - 1), lambda k: F.struct(k.alias("a"), slice_of("asked").alias("b")))
     compared = stored(
-        members.withColumn("key", key).join(sizes.select(key.alias("own"), "slices"), dealt_anew("key") == dealt_anew("own"))
-        .where("slices > 0").withColumn("home", F.when(F.col("home"), F.pmod(F.xxhash64("id"), F.col("slices"))))
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .select("key", "slice", "id", (F.col("home").eqNullSafe(F.col("slice"))).alias("home"), "vector")
-        .groupBy("key", "slice").applyInArrow(lambda part: _compare(part, min_cosine), "id long, n_links long, first long"),
+        members.join(sizes, dealt_anew("place") == dealt_anew("own"))
+        .withColumn("pair", F.explode(F.array_union(F.coalesce(asks, F.array().cast("array<struct<a:int,b:int>>")), told)))
+        .select("place", "pair", "key", "id", "copies", (F.col("home") & (F.col("pair.a") == slice_of("asking"))).alias("asks"),
+                (F.col("pair.b") == slice_of("asked")).alias("asked"), "vector")
+        .groupBy("place", "pair").applyInArrow(lambda part: _compare(part, min_cosine),
+                                               "key long, id long, n_links long, first long"),
         "vector-links")
-    groups = components(compared.select("id", "first"))
-    links = compared.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+    merged = compared.groupBy(F.col("key").alias("own")).agg(F.min("id").alias("first"), F.sum("n_links").alias("n_links"))
+    owners = stored(usable.select("id", "key").distinct().join(merged, dealt_anew("key") == dealt_anew("own"))
+                    .select("id", "first", "n_links"), "vector-owners")
+    groups = components(compared.select("id", "first").union(owners.select("id", "first")))
+    links = owners.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     found = (links.join(groups, dealt_anew("id") == dealt_anew("node"), "left")
              .select(F.col("id").alias("own"), "n_links", "component"))
     component = F.coalesce("component", "id")
@@ -110,27 +124,28 @@ def _cells(batches, centres: dict[int, np.ndarray], reach: float):
             visited = near[np.arange(len(near)), home][:, None] - near <= reach * apart[home] + 1e-9
             who, cell = np.nonzero(visited)
             taken = rows.take(pa.array(who))
-            yield pa.record_batch([taken["id"], taken["group"], taken["vector"], pa.array(cell.astype(np.int32)),
-                                   pa.array(cell == home[who])], names=["id", "group", "vector", "cell", "home"])
+            yield pa.record_batch([taken["key"], taken["id"], taken["copies"], taken["group"], taken["vector"],
+                                   pa.array(cell.astype(np.int32)), pa.array(cell == home[who])],
+                                  names=["key", "id", "copies", "group", "vector", "cell", "home"])
 
 
 def _compare(part: pa.Table, min_cosine: float) -> pa.Table:
-    """Links of the vectors at home here, and the first vector that links lead to here."""
-    part = part.combine_chunks()
-    ids, home = part["id"].to_numpy(), np.flatnonzero(part["home"].to_numpy())
+    """Links of the vectors that ask here to those asked, copies counted, and the first vector
+    that links lead to here. A vector that asks itself has its other copies as links."""
+    part = part.combine_chunks().sort_by("id")
+    ids, copies = part["id"].to_numpy(), part["copies"].to_numpy()
+    asks, asked = (np.flatnonzero(part[side].to_numpy()) for side in ("asks", "asked"))
     vectors = part["vector"].combine_chunks()
     points = _matrix(vectors, len(vectors[0]))
-    order = np.argsort(ids)
-    ids, points = ids[order], points[order]
-    home = np.argsort(order)[home]
+    others = points[asked].T
     first, links = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
-    for lo in range(0, len(home), 256):
-        block = home[lo:lo + 256]
-        near = points[block] @ points.T >= min_cosine
-        near[np.arange(len(block)), block] = False
-        links[block] = near.sum(axis=1)
+    for lo in range(0, len(asks), 256):
+        block = asks[lo:lo + 256]
+        near = points[block] @ others >= min_cosine
+        near[block[:, None] == asked] = False
+        links[block] = near @ copies[asked] + np.where(np.isin(block, asked), copies[block] - 1, 0)
         a, b = np.nonzero(near)
-        a = block[a]
+        a, b = block[a], asked[b]
         while True:
             low = np.minimum(first[a], first[b])
             before = first.copy()
@@ -139,7 +154,6 @@ def _compare(part: pa.Table, min_cosine: float) -> pa.Table:
             first = first[first]
             if (first == before).all():
                 break
-    told = np.zeros(len(ids), dtype=bool)
-    told[home] = True
-    told |= first != np.arange(len(ids))
-    return pa.table({"id": ids[told], "n_links": links[told], "first": ids[first[told]]})
+    told = first != np.arange(len(ids))
+    told[asks] = True
+    return pa.table({"key": part["key"].filter(pa.array(told)), "id": ids[told], "n_links": links[told], "first": ids[first[told]]})

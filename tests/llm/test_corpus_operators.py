@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerlight.llm import embedding_dedup
 from ledgerlight.llm.components import components
 from ledgerlight.llm.embedding_dedup import embedding_groups
 from ledgerlight.llm.fm_index import FMIndex
@@ -263,6 +264,22 @@ def test_embedding_groups(spark):
         assert (got[k].n_links, got[k].component_id, got[k].kept) == (*want, want[1] == k)
 
 
+def test_copies_of_vectors_stay_in_small_tasks(spark, monkeypatch):
+    compare = embedding_dedup._compare
+
+    def bounded(part, *rest):
+        assert part.num_rows < 200
+        return compare(part, *rest)
+
+    monkeypatch.setattr(embedding_dedup, "_compare", bounded)
+    monkeypatch.setattr(embedding_dedup, "SLICE", 50)
+    near = [[1.0, k * 1e-4] for k in range(300)]
+    rows = [(k, [1.0, 0.0], 0) for k in range(1000, 3000)] + [(k, v, 0) for k, v in enumerate(near)] + [(9000, [1.0, 0.0], 1)]
+    got = embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in got if r.vec_id < 9000} == {(2299, 0)}
+    assert [(r.n_links, r.kept) for r in got if r.vec_id == 9000] == [(0, True)] and len(got) == 2301
+
+
 def test_mix(docs, spark):
     many = table(spark, [sentence(k, 20 + k % 50) for k in range(900)])
     rows = repeats_for_mix(many).collect()
