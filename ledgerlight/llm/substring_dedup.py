@@ -33,8 +33,8 @@ from ledgerlight.session import ship_package
 RUN = 32
 #: Documents from which on the windows of an anchor are dealt out singly.
 COMMON = 5_000
-#: Shared anchors whose passages one shard indexes together.
-SHARD_ANCHORS = 20_000
+#: Bytes of distinct passages that one shard indexes together, about.
+SHARD_BYTES = 8_000_000
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 13, gram: int = 4,
@@ -57,7 +57,6 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, gram: int = 4
                     .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
                     .where("low < high").select("anchor", (F.col("n") > COMMON).alias("common")),
                     "shared-anchors")
-    shards = 1 + shared.count() // SHARD_ANCHORS
     wanted = (anchors.join(shared, "anchor").groupBy("id")
               .agg(F.collect_list(F.struct("anchor", "common")).alias("anchors")))
 
@@ -67,6 +66,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, gram: int = 4
                       .withColumn("key", F.xxhash64("words")), "shared-passages")
     distinct = stored(passages.groupBy("route", "key", "words")
                       .agg(F.min("id").alias("low"), F.max("id").alias("high")), "distinct-passages")
+    shards = 1 + (distinct.agg(F.sum(F.octet_length("words"))).first()[0] or 0) // SHARD_BYTES
     judged = (distinct.groupBy(F.pmod("route", F.lit(shards)))
               .applyInArrow(lambda shard: _search(shard, min_words), "route long, key long, low long, bits long"))
     every = F.expr("shiftleft(1L, windows) - 1")
