@@ -2,10 +2,11 @@
 
 Each rule rejects a document if a measure of its text lies over a cutoff. How
 strict a cutoff may be is decided on labelled documents, for each stratum (a
-language, say) on its own. A cutoff is admitted if an exact binomial test shows
-that it rejects at most the allowed share of good documents. All tests share the
-error probability evenly, so the promise holds for all strata and rules at once.
-A stratum with too few good labels to prove anything gets no cutoff.
+language, say) on its own. Cutoffs are added in a fixed order, from loose to strict,
+as long as an exact binomial test shows that all of them together reject at most the
+allowed share of good documents. The order is fixed and ends at the first failure, so
+only strata share the error probability. A stratum with too few good labels to prove
+anything (about 220 for four strata and 2%) gets no cutoff.
 """
 
 from __future__ import annotations
@@ -79,17 +80,18 @@ def certified_cutoffs(measures: DataFrame, good_ids: DataFrame, rules=None, max_
     `good_ids` has one column, the ids of documents labelled as good."""
     rules = rules or RULES
     good = good_ids.select(F.col(good_ids.columns[0]).alias("good")).distinct()
-    tests = [(name, cutoff, F.expr(value) if isinstance(value, str) else value)
-             for name, (value, cutoffs) in rules.items() for cutoff in cutoffs]
+    tests = [(name, sorted(cutoffs, reverse=True)[k], F.expr(value) if isinstance(value, str) else value)
+             for k in range(max(len(cutoffs) for _, cutoffs in rules.values()))
+             for name, (value, cutoffs) in rules.items() if k < len(cutoffs)]
+    first = F.coalesce(*(F.when(value > cutoff, k) for k, (_, cutoff, value) in enumerate(tests)))
     counted = (measures.where("n_words > 0").join(good, F.col("id") == F.col("good"), "left_semi")
-               .groupBy("stratum").agg(F.count("*").alias("n"), F.array(*(
+               .withColumn("first", first).groupBy("stratum").agg(F.count("*").alias("n"), F.array(*(
                    F.struct(F.lit(name).alias("rule"), F.lit(float(cutoff)).alias("cutoff"),
-                            F.count_if(value > cutoff).alias("rejected")) for name, cutoff, value in tests)).alias("tests")))
+                            F.count_if(F.col("first") <= k).alias("rejected")) for k, (name, cutoff, _) in enumerate(tests))).alias("tests")))
     strata = counted.agg(F.count("*").alias("strata"))
-    share = max_false / len(rules)
     return (counted.crossJoin(F.broadcast(strata))  # one row
             .select("stratum", "n", "strata", F.explode("tests").alias("test")).select("stratum", "n", "strata", "test.*")
-            .where(log_binomial_tail(F.col("rejected"), F.col("n"), share) <= F.log(error / len(tests) / F.col("strata")))
+            .where(log_binomial_tail(F.col("rejected"), F.col("n"), max_false) <= F.log(error / F.col("strata")))
             .groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff")))
 
 
