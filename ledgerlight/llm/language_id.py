@@ -118,13 +118,14 @@ def _messages(chance: np.ndarray, first: np.ndarray, step: np.ndarray) -> np.nda
 
 
 def fit_languages(docs: DataFrame, labels: DataFrame, max_rows: int = 3_000, passage: int = 24,
-                  rounds: int = 12) -> LanguageModel:
-    """Fit on passages of at most `max_rows` documents with a known language.
+                  rounds: int = 12, per_language: int = 750) -> LanguageModel:
+    """Fit on passages of at most `max_rows` documents with a known language: up to
+    `per_language` of each, and fewer of each if there are many languages.
 
     `docs` has an id and a text, `labels` an id and a language. The passages are put
     together to texts that switch languages now and then, so transitions can be learned."""
     ship_package(docs.sparkSession)
-    rows = (labelled_sample(docs, labels, max_rows).select("text", F.col("label").cast("string").alias("label"))
+    rows = (labelled_sample(docs, labels, max_rows, per_language).select("text", F.col("label").cast("string").alias("label"))
             .mapInArrow(lambda batches: _passages(batches, passage), "label string, passage string").toArrow())
     names = sorted(set(rows["label"].to_pylist()))
     if not names:

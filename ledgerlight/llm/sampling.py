@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, per_label: int | None = None) -> DataFrame:
     """Columns `text` and `label` of at most `rows` labelled documents.
 
     `docs` has the id and the text, `labels` the id and a label that is not null. Ids
     are picked by a hash, the same ones in every run. If an id has several labels, the
-    largest counts."""
+    largest counts. With `per_label`, each label has an equal share of `rows`, but at most
+    `per_label` documents and at least one, so rare labels are not left out."""
     (doc_id, text), (label_id, label) = docs.columns, labels.columns
     chosen = (labels.groupBy(F.col(label_id).alias("own")).agg(F.max(label).alias("label"))
-              .where("own is not null and label is not null").orderBy(F.xxhash64("own"), "own").limit(rows))
+              .where("own is not null and label is not null"))
+    if per_label is None:
+        chosen = chosen.orderBy(F.xxhash64("own"), "own").limit(rows)
+    else:
+        share = max(1, min(per_label, rows // max(1, chosen.select("label").distinct().count())))
+        place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("own"), "own"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= share).drop("place")
     return (docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("own"))  # `rows` ids at most
             .select(F.coalesce(text, F.lit("")).alias("text"), "label"))

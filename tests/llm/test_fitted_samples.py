@@ -13,3 +13,10 @@ def test_small_strata_get_cutoffs(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = {r.doc_id for r in judge_quality(docs, docs.where("doc_id % 260 < 250").select("doc_id")).where("kept").collect()}
     assert kept == {k for k in range(1040) if k % 260 < 250}
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(k, f"common words number {'abc'[k % 3]}", "en") for k in range(4000)] + [(5000 + k, "harvinainen kieli", "fi") for k in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_languages(docs.select("doc_id", "text"), docs.select("doc_id", "lang"), max_rows=40, rounds=1)
+    assert model.names == ["en", "fi"]
