@@ -20,3 +20,12 @@ def test_rare_languages_are_learned(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = fit_languages(docs.select("doc_id", "text"), docs.select("doc_id", "lang"), max_rows=40, rounds=1)
     assert model.names == ["en", "fi"]
+
+
+def test_a_long_log_does_not_hide_tokens(spark):
+    value = lambda k: hashlib.sha1(str(k).encode()).hexdigest()
+    log = " ".join(f"row {k} of" for k in range(20_000))
+    rows = [(0, log)] + [(k, f'the token = "{value(k)}" and version {k % 7}.0 in {1990 + k % 30}') for k in range(1, 300)]
+    model = fit_spans(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    text = f'so "{value("new")}" from 2024'
+    assert [(kind, text[a:b]) for kind, a, b in model.spans(text)] == [("secret", value("new"))]
