@@ -16,12 +16,14 @@ from ledgerlight.operators import generation, model_log
 from ledgerlight.operators import requests as checks
 from ledgerlight.operators.dedup import distinct_by_key, drop_copies
 from ledgerlight.operators.models import FirstWordsModel
+from ledgerlight.operators.word_pairs import completion_scores, word_pair_model
 from ledgerlight.plans.answers import answer_requests, answer_requests_job as answer_job
 from ledgerlight.plans.answers import resume_answers_job as resume_job
 from ledgerlight.session import run_folder
-from ledgerlight.sources.tables import read_gen_requests, read_model_outputs, table_path
+from ledgerlight.sources.tables import read_gen_requests, read_model_outputs, read_model_pairs, table_path
 
 TEST_MODEL_PIECES = 8
+SAMPLING_SEED = 7
 OUTCOMES = ("answered", checks.INVALID_BODY, checks.NO_PROMPT, checks.NOT_A_STRING)
 
 
@@ -68,6 +70,20 @@ def generate_text_test_backend(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("request_id", "completions")
 
 
+def generate_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Completions sampled from the word-pair model for every valid request; null for the others."""
+    model = word_pair_model(read_model_pairs(spark, table_path(folder, "model_pairs")))
+    checked = _validated(spark, folder).select("request_id", "error", "prompt")
+    out = generation.generate_text(checked, model, temperature=0.7, max_tokens=100, seed=SAMPLING_SEED,
+                                   key="request_id", batch_size=4096)
+    return out.select("request_id", "completions")
+
+
+def unlikely_completions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged completion with its score by the word-pair model; garbled ones score low."""
+    return completion_scores(_outputs(spark, folder), read_model_pairs(spark, table_path(folder, "model_pairs")))
+
+
 def outcome_counts(validated: DataFrame) -> DataFrame:
     """Requests per outcome ('answered' or the error), four rows, zeros kept."""
     outcome = F.coalesce(F.col("error"), F.lit("answered"))
@@ -171,3 +187,16 @@ ANSWER_WAITS_SQL = (
     "model, epoch_us(finished_at) - epoch_us(received_at) AS wait "
     "FROM (SELECT DISTINCT request_id, received_at FROM gen_requests) "
     f"JOIN ({LATEST_MODEL_OUTPUTS_SQL}) USING (request_id)) GROUP BY day, model")
+
+UNLIKELY_COMPLETIONS_SQL = """
+WITH known AS (SELECT word, next_word, SUM(times) AS times FROM model_pairs GROUP BY ALL),
+totals AS (SELECT word, SUM(times) AS all_times FROM known GROUP BY word),
+vocabulary AS (SELECT COUNT(*) AS size FROM (SELECT word FROM model_pairs UNION SELECT next_word FROM model_pairs)),
+texts AS (SELECT request_id, attempt, unnest(range(1, len(completions) + 1)) AS completion_no,
+          unnest(completions) AS completion FROM model_outputs),
+lists AS (SELECT *, regexp_extract_all(completion, '[^\x20\x09-\x0D]+') AS words FROM texts),
+steps AS (SELECT request_id, attempt, completion_no, unnest(list_concat([''], words[:-2])) AS word,
+          unnest(words) AS next_word FROM lists WHERE len(words) > 0)
+SELECT request_id, attempt, CAST(completion_no AS INTEGER) AS completion_no,
+AVG(ln((coalesce(times, 0) + 1) / (coalesce(all_times, 0) + size))) AS score
+FROM steps LEFT JOIN known USING (word, next_word) LEFT JOIN totals USING (word), vocabulary GROUP BY ALL"""

@@ -37,6 +37,13 @@ MODEL_OUTPUTS = T.StructType([
     T.StructField("finished_at", T.TimestampType()),
 ])
 
+MODEL_PAIRS = T.StructType([
+    T.StructField("pair_id", T.LongType()),
+    T.StructField("word", T.StringType()),
+    T.StructField("next_word", T.StringType()),
+    T.StructField("times", T.LongType()),
+])
+
 PRODUCT_STATS = T.StructType([
     T.StructField("product", T.StringType()),
     T.StructField("total_revenue", PRODUCT_TOTAL),

@@ -34,6 +34,10 @@ def read_model_outputs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.MODEL_OUTPUTS).parquet(path)
 
 
+def read_model_pairs(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.MODEL_PAIRS).parquet(path)
+
+
 def lineitem_as_sales(spark: SparkSession, path: str) -> DataFrame:
     """Order lines seen as sales: product = part key, quantity = whole units,
     revenue = extended price in cents. Only these three columns are read."""

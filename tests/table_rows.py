@@ -9,7 +9,7 @@ import duckdb
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
-TABLES = ["purchases", "stat_files", "gen_requests", "model_outputs", "lineitem", "conversations"]
+TABLES = ["purchases", "stat_files", "gen_requests", "model_outputs", "model_pairs", "lineitem", "conversations"]
 
 
 def data(name: str) -> str:

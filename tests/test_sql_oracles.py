@@ -12,6 +12,7 @@ PAIRS = [
     (requests.first_completion, requests.FIRST_COMPLETION_SQL),
     (requests.model_call_summary, requests.MODEL_CALL_SUMMARY_SQL),
     (requests.answer_waits, requests.ANSWER_WAITS_SQL),
+    (requests.unlikely_completions, requests.UNLIKELY_COMPLETIONS_SQL),
     (purchases.purchases_distinct, purchases.PURCHASES_DISTINCT_SQL),
     (purchases.product_stats, purchases.PRODUCT_STATS_SQL),
     (purchases.product_stats_from_price, purchases.PRODUCT_STATS_FROM_PRICE_SQL),

@@ -76,8 +76,8 @@ def test_against_python_rules(spark, folder):
 def test_merge(spark):
     merged = {r.product: r for r in merge_product_stats(read_product_stats(_files(spark, FILES))).collect()}
     a = merged["a"]
-    assert (a.total_revenue, a.total_quantity, a.transaction_count, a.file_count) == (D("11.01"), 4, 3, 2)
-    assert a.avg_quantity == 1.33
+    assert (a.total_revenue, a.total_quantity, a.transaction_count, a.file_count) == (D("11.01"), 7, 6, 3)
+    assert a.avg_quantity == 1.17
     x = merged["x"]
     assert (x.total_revenue, x.total_quantity, x.avg_quantity, x.file_count) == (D("4.50"), None, None, 1)
     assert merged[None].file_count == 1
@@ -89,7 +89,7 @@ def test_analysis_job(spark, tmp_dir):
     out = f"{tmp_dir}/out"
     reports = {r.file_id: r for r in sales_analysis_job(
         spark, table_path(src, "stat_files"), out, D("5"), D("1.00")).collect()}
-    assert sorted(reports) == [1, 2, 3, 4, 6, 16]
+    assert sorted(reports) == [1, 2, 3, 4, 6, 16, 17]
     assert reports[3].total_products == 0 and reports[3].total_revenue == D("0.00")
     assert reports[3].avg_revenue_per_product is None and reports[3].best_product is None
     r16 = reports[16]
@@ -99,7 +99,7 @@ def test_analysis_job(spark, tmp_dir):
     assert (r2.total_products, r2.best_product, r2.medium_count, r2.low_count) == (2, "a", 1, 1)
     rejects = spark.read.json(f"{out}/rejects").collect()
     assert sorted(r.file_id for r in rejects) == [5, 7, 8, 9, 10, 11, 12, 13, 14, 15, 18]
-    assert spark.read.json(f"{out}/records").count() == 5
+    assert spark.read.json(f"{out}/records").count() == 6
 
 
 @pytest.mark.parametrize("layout", ["lines", "array"])
