@@ -1,4 +1,4 @@
-"""Product names that differ only in case or outer spaces."""
+"""Product names that are another spelling of a product, or carry a description."""
 
 from __future__ import annotations
 
@@ -24,3 +24,24 @@ def minor_spellings(stats: DataFrame) -> DataFrame:
             .withColumn("main_product", main["product"])
             .where(F.col("product") != F.col("main_product"))
             .select("product", "main_product", "transaction_count", "total_revenue"))
+
+
+def described_products(stats: DataFrame) -> DataFrame:
+    """Products of per-product statistics whose name is another product's, a space and a description.
+
+    `main_product` is the longest such other product. Neither it nor the description is empty or
+    all spaces. Other columns: product, transaction_count and total_revenue. Null products are left out.
+
+    Only hashes of the possible names travel: each name is looked up by the hash of every part of it
+    that a space follows. Names that meet are then compared in full."""
+    named = stats.where(F.trim("product") != "")
+    size = F.length("product")
+    # places of the spaces that a description may follow
+    spaces = F.filter(F.sequence(F.lit(1), size), lambda k: (F.substring("product", k, F.lit(1)) == " ")
+                      & (F.trim(F.substring("product", k + 1, size)) != ""))
+    starts = named.where(F.trim("product").contains(" ")).select(
+        "product", F.explode(F.transform(spaces, lambda k: F.xxhash64(F.substring("product", F.lit(1), k - 1)))).alias("_start"))
+    names = named.select(F.col("product").alias("main_product"), F.xxhash64("product").alias("_start"))
+    found = (starts.join(names, "_start").where(F.startswith("product", F.concat("main_product", F.lit(" "))))
+             .groupBy("product").agg(F.max_by("main_product", F.length("main_product")).alias("main_product")))
+    return found.join(named, "product").select("product", "main_product", "transaction_count", "total_revenue")

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.functions import sql_text as sql
-from ledgerlight.operators import learned_tiers, ranking, report, spellings, stats, tiers
+from ledgerlight.operators import forecast, learned_tiers, ranking, refunds, report, spellings, stats, tiers
 from ledgerlight.operators.dedup import drop_copies
 from ledgerlight.plans import sales
 from ledgerlight.session import run_folder
@@ -154,6 +154,27 @@ def product_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return spellings.minor_spellings(sales.transaction_stats(_purchases(spark, folder)))
 
 
+def refund_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Each refund with the latest earlier sale of its product, and whether it paid back more."""
+    return refunds.refund_matches(_purchases(spark, folder))
+
+
+def complete_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write purchases with missing revenue filled in to a new run folder; returns what was filled."""
+    return sales.complete_revenue_job(spark, table_path(folder, "purchases"), run_folder(spark, "completed_purchases"))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's expected daily quantity in the week after the last sale date."""
+    sold = drop_copies(_purchases(spark, folder).select("txn_id", "product", "quantity", "sold_at"))
+    return forecast.demand_forecast(sold, forecast.sale_dates(_purchases(spark, folder)))
+
+
+def described_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that are another product's name with a description after it."""
+    return spellings.described_products(sales.transaction_stats(_purchases(spark, folder)))
+
+
 # Equivalent SQL (DuckDB, over the tables registered as views under their
 # names) stating what the queries above return; the tests compare them.
 
@@ -222,3 +243,41 @@ PRODUCT_SPELLINGS_SQL = (
     "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') "
     "ORDER BY transaction_count DESC, product) AS main_product "
     f"FROM ({SALES_STATS_JOB_SQL}) WHERE product IS NOT NULL) WHERE product <> main_product")
+
+REFUND_MATCHES_SQL = """
+WITH t AS (SELECT DISTINCT * FROM purchases), s AS (SELECT * FROM t WHERE quantity > 0)
+SELECT r.txn_id, r.product, r.sold_at, arg_min(s.txn_id, (-epoch_us(s.sold_at), s.txn_id)) AS sale_txn_id,
+CAST(r.revenue AS DECIMAL(38,2)) * arg_min(s.quantity, (-epoch_us(s.sold_at), s.txn_id))
+< CAST(r.quantity AS DECIMAL(38,2)) * first(s.revenue ORDER BY s.sold_at DESC, s.txn_id) AS overpaid
+FROM t r LEFT JOIN s ON s.product = r.product AND s.sold_at < r.sold_at WHERE r.quantity < 0
+GROUP BY r.txn_id, r.product, r.sold_at, r.revenue, r.quantity"""
+
+COMPLETE_REVENUE_JOB_SQL = """
+WITH t AS (SELECT DISTINCT * FROM purchases), p AS (SELECT * FROM t WHERE unit_price IS NOT NULL),
+priced AS (SELECT r.txn_id, r.product, r.quantity,
+coalesce(r.unit_price, arg_min(p.unit_price, (-epoch_us(p.sold_at), p.txn_id))) AS unit_price
+FROM t r LEFT JOIN p ON p.product = r.product AND p.sold_at < r.sold_at WHERE r.revenue IS NULL
+GROUP BY r.txn_id, r.product, r.quantity, r.unit_price)
+SELECT txn_id, product, unit_price,
+CAST(CAST(quantity AS DECIMAL(19,0)) * unit_price AS DECIMAL(28,2)) AS estimated_revenue FROM priced"""
+
+DEMAND_FORECAST_SQL = """
+WITH RECURSIVE t AS (SELECT DISTINCT txn_id, product, quantity, CAST(sold_at AS DATE) AS day FROM purchases),
+span AS (SELECT min(day) AS first_day, max(day) AS last_day FROM t),
+daily AS (SELECT product, day, coalesce(sum(quantity), 0) AS quantity FROM t GROUP BY ALL),
+days AS (SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS day FROM span),
+history AS (SELECT p.product, d.day, coalesce(daily.quantity, 0) AS quantity, (d.day - first_day) // 7 AS week,
+(last_day - d.day) % 7 AS back FROM (SELECT DISTINCT product FROM t) p CROSS JOIN days d CROSS JOIN span
+LEFT JOIN daily ON daily.product IS NOT DISTINCT FROM p.product AND daily.day = d.day),
+smoothed AS (SELECT product, back, week, CAST(quantity AS DOUBLE) AS level FROM history WHERE week = 0
+UNION ALL SELECT h.product, h.back, h.week, 0.2 * h.quantity + 0.8 * s.level FROM smoothed s
+JOIN history h ON h.product IS NOT DISTINCT FROM s.product AND h.back = s.back AND h.week = s.week + 1)
+SELECT p.product, last_day + CAST(7 - ahead.back AS INTEGER) AS day, coalesce(arg_max(level, week), 0) AS forecast_quantity
+FROM (SELECT DISTINCT product FROM t) p CROSS JOIN (SELECT unnest(range(7)) AS back) ahead CROSS JOIN span
+LEFT JOIN smoothed s ON s.product IS NOT DISTINCT FROM p.product AND s.back = ahead.back GROUP BY ALL"""
+
+DESCRIBED_PRODUCTS_SQL = f"""
+WITH s AS (SELECT product, transaction_count, total_revenue FROM ({SALES_STATS_JOB_SQL}) WHERE product IS NOT NULL)
+SELECT d.product, arg_max(m.product, length(m.product)) AS main_product, d.transaction_count, d.total_revenue
+FROM s d JOIN s m ON starts_with(d.product, m.product || ' ') AND trim(m.product, ' ') <> ''
+AND trim(substr(d.product, length(m.product) + 2), ' ') <> '' GROUP BY ALL"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.operators import generation, model_log
+from ledgerlight.operators import generation, model_log, waiting
 from ledgerlight.operators import requests as checks
 from ledgerlight.operators.dedup import distinct_by_key, drop_copies
 from ledgerlight.operators.models import FirstWordsModel
@@ -152,6 +152,12 @@ def answer_waits(spark: SparkSession, folder: str) -> DataFrame:
     return model_log.answer_waits(received, _outputs(spark, folder))
 
 
+def waiting_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The most requests that waited at once, per model and hour."""
+    received = distinct_by_key(_raw(spark, folder).select("request_id", "received_at"), "request_id")
+    return waiting.waiting_peaks(received, _outputs(spark, folder))
+
+
 def answer_with_test_model(requests: DataFrame) -> DataFrame:
     """answer_requests with the deterministic test model."""
     return answer_requests(requests, FirstWordsModel(), max_tokens=TEST_MODEL_PIECES)

@@ -12,6 +12,7 @@ from ledgerlight import schemas
 from ledgerlight.functions.rounding import half_up_ratio_decimal
 from ledgerlight.functions.tiers import HIGH, LOW, MEDIUM
 from ledgerlight.operators.dedup import drop_copies
+from ledgerlight.operators.refunds import priced_revenue
 from ledgerlight.operators.report import analysis_report
 from ledgerlight.operators.stats import product_stats
 from ledgerlight.operators.tiers import classify_products, recommend_actions
@@ -81,6 +82,23 @@ def sales_report_job(spark: SparkSession, purchases_path: str, out_dir: str, hig
     return run_sales_pipeline(sales, high, medium, actions, out_dir)
 
 
+def complete_revenue_job(spark: SparkSession, purchases_path: str, out_dir: str) -> DataFrame:
+    """Repair job: estimate the revenue of transactions recorded without one.
+
+    Writes, as Parquet under `out_dir`: `estimates` (see `priced_revenue`) and `purchases`, every
+    transaction once, with its estimate in place of a missing revenue and all else as stored.
+    Returns the estimates as written."""
+    purchases = read_purchases(spark, purchases_path)
+    estimates = priced_revenue(purchases)
+    estimates.write.mode("overwrite").parquet(f"{out_dir}/estimates")
+    estimates = spark.read.schema(estimates.schema).parquet(f"{out_dir}/estimates")
+    filled = estimates.where("estimated_revenue is not null").select(F.col("txn_id").alias("_txn"), "estimated_revenue")
+    completed = drop_copies(purchases).join(filled, F.col("txn_id") == F.col("_txn"), "left")
+    completed = completed.withColumn("revenue", F.coalesce("revenue", "estimated_revenue")).select(*purchases.columns)
+    completed.write.mode("overwrite").parquet(f"{out_dir}/purchases")
+    return estimates
+
+
 def stats_analysis_job(spark: SparkSession, stats_dir: str, out_dir: str, high, medium,
                        actions: dict | None = None, array_file: bool = False) -> DataFrame:
     """Analysis of the statistics that `sales_stats_job` wrote, reading only that folder.

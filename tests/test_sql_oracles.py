@@ -29,6 +29,10 @@ PAIRS = [
     (purchases.sales_stats_job, purchases.SALES_STATS_JOB_SQL),
     (purchases.sales_workflow_job, purchases.SALES_WORKFLOW_JOB_SQL),
     (purchases.product_spellings, purchases.PRODUCT_SPELLINGS_SQL),
+    (purchases.refund_matches, purchases.REFUND_MATCHES_SQL),
+    (purchases.complete_revenue_job, purchases.COMPLETE_REVENUE_JOB_SQL),
+    (purchases.demand_forecast, purchases.DEMAND_FORECAST_SQL),
+    (purchases.described_products, purchases.DESCRIBED_PRODUCTS_SQL),
     (shared_tables.lineitem_product_tiers, shared_tables.LINEITEM_PRODUCT_TIERS_SQL),
     (shared_tables.lineitem_sales_report, shared_tables.LINEITEM_SALES_REPORT_SQL),
 ]
