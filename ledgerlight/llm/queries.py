@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from ledgerlight.llm.conversation_trie import conversation_paths, prefix_trie
 from ledgerlight.llm.embedding_dedup import embedding_groups
 from ledgerlight.llm.language_id import fit_languages, languages
 from ledgerlight.llm.packing import pack_documents
@@ -113,3 +114,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document."""
     mix = repeats_for_mix(_table(spark, folder, "documents").select("doc_id", "source", "text"))
     return mix.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of conversation beginnings, to see how much text shared beginnings save.
+
+    To have shared beginnings, every conversation first gets up to five turns of the one that opens its
+    hundred in place of its own."""
+    paths = conversation_paths(_table(spark, folder, "conversations"))
+    own = F.col("conv_id")
+    openers = paths.where(own % 100 == 0).select(own.alias("opener"), F.slice("path", 1, 5).alias("opening"))
+    taken = (F.crc32(own.cast("string")) % 6).cast("int")
+    opening = F.slice(F.coalesce("opening", F.array().cast("array<binary>")), F.lit(1), taken)
+    rebuilt = F.concat(opening, F.slice("path", taken + 1, F.size("path")))
+    return prefix_trie(paths.join(openers, own - own % 100 == F.col("opener"), "left").select(own, rebuilt.alias("path")))
