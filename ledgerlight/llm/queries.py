@@ -14,6 +14,7 @@ from ledgerlight.llm.conversation_trie import conversation_paths, prefix_trie
 from ledgerlight.llm.embedding_dedup import embedding_groups
 from ledgerlight.llm.language_id import fit_languages, languages
 from ledgerlight.llm.packing import pack_documents
+from ledgerlight.llm.pair_merges import decode_texts, encode_texts
 from ledgerlight.llm.personal_data import BASE_KINDS, find_personal_data, fit_spans
 from ledgerlight.llm.quality_rules import judge_quality
 from ledgerlight.llm.simhash import simhash_groups
@@ -24,6 +25,7 @@ from ledgerlight.llm.url_filter import judge_urls
 from ledgerlight.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 URL_RULES = (
     ("com", "/", "allow"),
     ("example.com", "/en/", "block"),
@@ -41,9 +43,9 @@ def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def tokenizer_file(folder: str | None = None) -> str:
+def tokenizer_file(folder: str | None = None, name: str = TOKENIZER) -> str:
     """The tokenizer in `folder`, or in the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,3 +130,12 @@ def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     opening = F.slice(F.coalesce("opening", F.array().cast("array<binary>")), F.lit(1), taken)
     rebuilt = F.concat(opening, F.slice("path", taken + 1, F.size("path")))
     return prefix_trie(paths.join(openers, own - own % 100 == F.col("opener"), "left").select(own, rebuilt.alias("path")))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's byte-pair tokens and of the text that they decode to."""
+    tokenizer = tokenizer_file(name=BYTE_TOKENIZER)
+    ids = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
+    return (decode_texts(ids, tokenizer)
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                    F.sha2("text", 256).alias("decoded_sha256")))
