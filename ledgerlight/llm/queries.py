@@ -17,6 +17,7 @@ from ledgerlight.llm.packing import pack_documents
 from ledgerlight.llm.pair_merges import decode_texts, encode_texts
 from ledgerlight.llm.personal_data import BASE_KINDS, find_personal_data, fit_spans
 from ledgerlight.llm.quality_rules import judge_quality
+from ledgerlight.llm.ranked_search import ranked_search
 from ledgerlight.llm.simhash import simhash_groups
 from ledgerlight.llm.source_mixing import repeats_for_mix
 from ledgerlight.llm.substring_dedup import remove_repeated_passages
@@ -139,3 +140,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return (decode_texts(ids, tokenizer)
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                     F.sha2("text", 256).alias("decoded_sha256")))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked items."""
+    return ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -20,6 +20,8 @@ IN_WORD = np.ones(256, dtype=bool)
 IN_WORD[[9, 10, 11, 12, 13, 32]] = False
 LETTERS = np.zeros(256, dtype=bool)
 LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+LETTERS_AND_DIGITS = LETTERS.copy()
+LETTERS_AND_DIGITS[48:58] = True
 #: Lower case for A to Z.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -37,10 +39,11 @@ class TextBlock:
     `data` holds the bytes, `bounds` where each text begins and ends in it,
     `starts` and `ends` the words, and `first` the number of the first word of
     each text, with the number of all words at its end. Nulls are empty texts.
-    With `letters`, words are lower-cased runs of letters.
+    With `letters`, words are lower-cased runs of letters, and with `digits` those of letters
+    and digits.
     """
 
-    def __init__(self, texts: pa.Array, row: int, letters: bool = False):
+    def __init__(self, texts: pa.Array, row: int, letters: bool = False, digits: bool = False):
         texts = texts.cast(pa.large_string()).fill_null("")
         self.row, self.rows = row, len(texts)
         _, offsets, data = texts.buffers()
@@ -49,9 +52,9 @@ class TextBlock:
         self.bounds = at - at[0]
         self.data = (np.frombuffer(data, dtype=np.uint8, count=size, offset=int(at[0])) if size
                      else np.zeros(0, dtype=np.uint8))
-        if letters:
+        if letters or digits:
             self.data = LOWER[self.data]
-        inside = (LETTERS if letters else IN_WORD)[self.data]
+        inside = (LETTERS_AND_DIGITS if digits else LETTERS if letters else IN_WORD)[self.data]
         begins, stops = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         stops[:-1] &= ~inside[1:]
@@ -98,14 +101,14 @@ def strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return whole.cast(pa.string())
 
 
-def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES, letters: bool = False) -> Iterator[TextBlock]:
+def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES, letters: bool = False, digits: bool = False) -> Iterator[TextBlock]:
     """Cut a column into blocks of about `size` bytes, each of whole texts."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
     block = np.cumsum(lengths, dtype=np.int64) // size
     edges = [0, *(np.flatnonzero(np.diff(block)) + 1), len(texts)]
     for lo, hi in zip(edges[:-1], edges[1:], strict=True):
         if hi > lo:
-            yield TextBlock(texts.slice(lo, hi - lo), lo, letters)
+            yield TextBlock(texts.slice(lo, hi - lo), lo, letters, digits)
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
