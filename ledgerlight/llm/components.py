@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ledgerlight.llm.storage import stored
+from ledgerlight.llm.storage import delete_table, write_table
+from ledgerlight.session import run_folder
 
 
 def dealt_anew(key: str | Column) -> Column:
@@ -25,8 +26,10 @@ def components(links: DataFrame) -> DataFrame:
     its smaller neighbours, until nothing changes. The number of rounds grows
     with the logarithm of the longest path."""
     a, b = (F.col(c) for c in links.columns)
-    links = stored(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to"))
-                   .where(a.isNotNull() & b.isNotNull() & (a != b)).distinct(), "links")
+    spark = links.sparkSession
+    path = run_folder(spark, "links")
+    links = write_table(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to"))
+                        .where(a.isNotNull() & b.isNotNull() & (a != b)).distinct(), path)
     before = None
     while (now := _digest(links)) != before:
         both = links.union(links.select("to", "node"))
@@ -34,8 +37,10 @@ def components(links: DataFrame) -> DataFrame:
         links = (_joined(both, least).where("to > node")
                  .select(F.col("to").alias("node"), F.least("node", "least").alias("to")).distinct())
         least = links.groupBy("node").agg(F.min("to").alias("least"))
-        links = stored(_joined(links, least).where("to > least").select(F.col("to").alias("node"), F.col("least").alias("to"))
-                       .union(least).distinct(), "links")
+        last, path = path, run_folder(spark, "links")
+        links = write_table(_joined(links, least).where("to > least").select(F.col("to").alias("node"), F.col("least").alias("to"))
+                            .union(least).distinct(), path)
+        delete_table(spark, last)
         before = now
     return links.withColumnRenamed("to", "component")
 

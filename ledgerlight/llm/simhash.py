@@ -61,7 +61,7 @@ def first_of_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col
     with the same id are one document. Rows with a null id stay."""
     groups = simhash_groups(docs, shingle, max_bits, id_col, text_col)
     copies = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("copy")).distinct()
-    return docs.join(copies, F.col(id_col) == F.col("copy"), "left_anti")
+    return docs.join(copies, docs[id_col] == copies["copy"], "left_anti")
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
