@@ -12,7 +12,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.functions import sql_text as sql
-from ledgerlight.operators import forecast, learned_tiers, ranking, refunds, report, spellings, stats, tiers
+from ledgerlight.operators import (
+    forecast, learned_tiers, ranking, refunds, report, revenue_shifts as shifts, spellings, stats, tiers)
 from ledgerlight.operators.dedup import drop_copies
 from ledgerlight.plans import sales
 from ledgerlight.session import run_folder
@@ -170,6 +171,11 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.demand_forecast(sold, forecast.sale_dates(_purchases(spark, folder)))
 
 
+def revenue_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a product's daily revenue moved to another level, with both levels."""
+    return shifts.revenue_shifts(product_stats_by_sale_day(spark, folder), forecast.sale_dates(_purchases(spark, folder)))
+
+
 def described_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products that are another product's name with a description after it."""
     return spellings.described_products(sales.transaction_stats(_purchases(spark, folder)))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlight.plans import purchases, requests, shared_tables
+from ledgerlight.plans import daily_stats, purchases, requests, shared_tables
 from table_rows import assert_same_rows, data, spark_rows, sql_rows
 
 PAIRS = [
@@ -32,6 +32,7 @@ PAIRS = [
     (purchases.refund_matches, purchases.REFUND_MATCHES_SQL),
     (purchases.complete_revenue_job, purchases.COMPLETE_REVENUE_JOB_SQL),
     (purchases.demand_forecast, purchases.DEMAND_FORECAST_SQL),
+    (daily_stats.late_sales_refresh, daily_stats.LATE_SALES_REFRESH_SQL),
     (purchases.described_products, purchases.DESCRIBED_PRODUCTS_SQL),
     (shared_tables.lineitem_product_tiers, shared_tables.LINEITEM_PRODUCT_TIERS_SQL),
     (shared_tables.lineitem_sales_report, shared_tables.LINEITEM_SALES_REPORT_SQL),
