@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -36,6 +36,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/ledgerlight/{job}/{uuid.uuid4().hex}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` computed once and kept under the shared root, for results that several later steps
+    read. Its files outlive lost executors; Spark removes them with the DataFrame if
+    spark.cleaner.referenceTracking.cleanCheckpoints is on."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint()
+
+
 _SHIPPED_CONF = "spark.ledgerlight.pyfile"
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.json_values import (
     is_null_or_kind, is_null_or_whole_number, json_kind, let, member, single_json_value)
 from ledgerlight.schemas import PRODUCT_TOTAL
-from ledgerlight.session import ship_package
+from ledgerlight.session import checkpointed, ship_package
 
 RECORD_FIELDS = ["product", "total_revenue", "total_quantity", "transaction_count", "avg_quantity"]
 
@@ -124,26 +124,32 @@ def _record_units(stat_files: DataFrame, content: str = "content") -> DataFrame:
             .repartition("file_id", "record_no"))
 
 
-def _unreadable_ids(units: DataFrame) -> DataFrame:
-    """file_id of every file with a record that breaks the rules, once.
+def _checked(units: DataFrame) -> DataFrame:
+    """file_id, record_no, whether the record keeps the rules, and its fields; one JSON parse each.
 
-    The record check is a column that a per-file aggregate reduces, not a
-    filter, because a filter would be pushed below the spreading shuffle and
-    run where the file is read. The aggregate has a partial step, so a file
-    with many records sends one row per task."""
-    bad = ~F.coalesce(let(single_json_value(F.col("line")), lambda rec: rec.isNotNull() & _record_ok(rec)),
-                      F.lit(False))
-    per_file = units.groupBy("file_id").agg(F.bool_or(bad).alias("_any_bad"))
+    The check is a column and not a filter, because a filter would be pushed below the spreading
+    shuffle and run where the file is read."""
+    read = let(single_json_value(F.col("line")), lambda rec: F.struct(
+        F.coalesce(rec.isNotNull() & _record_ok(rec), F.lit(False)).alias("ok"), _record(rec).alias("rec")))
+    return units.select("file_id", "record_no", read.alias("_read")).select(
+        "file_id", "record_no", F.col("_read.ok").alias("_ok"), F.col("_read.rec").alias("_rec"))
+
+
+def _unreadable_ids(checked: DataFrame) -> DataFrame:
+    """file_id of every file with a record that breaks the rules, once. The aggregate has a
+    partial step, so a file with many records sends one row per task."""
+    per_file = checked.groupBy("file_id").agg(F.bool_or(~F.col("_ok")).alias("_any_bad"))
     return per_file.where("_any_bad").select("file_id")
 
 
 def checked_records(stat_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records, unreadable): the spread records of every file, not yet
     filtered, and the file_id of every unreadable file. Pass both to
-    `drop_unreadable`; a job can write the ids first and pass them read back."""
-    units = _record_units(stat_files)
-    records = units.select("file_id", "record_no", let(single_json_value(F.col("line")), _record).alias("_rec"))
-    return records, _unreadable_ids(units)
+    `drop_unreadable`; a job can write the ids first and pass them read back.
+
+    Every file is cut and every record parsed once, here; both results start from what that gave."""
+    checked = checkpointed(_checked(_record_units(stat_files)))
+    return checked.select("file_id", "record_no", "_rec"), _unreadable_ids(checked)
 
 
 def drop_unreadable(records: DataFrame, unreadable: DataFrame) -> DataFrame:
@@ -161,6 +167,6 @@ def read_product_stats(stat_files: DataFrame) -> DataFrame:
 
 def stat_file_rejects(stat_files: DataFrame) -> DataFrame:
     """file_id, path and written_at of every unreadable hand-off file."""
-    bad = _unreadable_ids(_record_units(stat_files)).withColumnRenamed("file_id", "_bad")
+    bad = _unreadable_ids(_checked(_record_units(stat_files))).withColumnRenamed("file_id", "_bad")
     files = stat_files.select("file_id", "path", "written_at")
     return files.join(bad, files["file_id"].eqNullSafe(bad["_bad"]), "left_semi")

@@ -1,5 +1,6 @@
 """Hand-off statistics files: layouts, damage, and the jobs built on them."""
 
+from collections import Counter
 from decimal import Decimal as D
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 from ledgerlight.operators.stats import merge_product_stats
 from ledgerlight.plans import stat_files as plans
 from ledgerlight.plans.sales import sales_analysis_job
+from ledgerlight.sources import stat_files
 from ledgerlight.sources.stat_files import read_product_stats, stat_file_rejects
 from ledgerlight.sources.tables import table_path
 from table_rows import assert_same_rows, data
@@ -121,15 +123,32 @@ def test_large_file_is_checked_whole_after_spreading(spark, layout):
 
 
 def test_record_checks_run_after_the_spreading_shuffle(spark):
-    plan = read_product_stats(_files(spark, FILES))._jdf.queryExecution().executedPlan().toString()
+    plan = stat_file_rejects(_files(spark, FILES))._jdf.queryExecution().executedPlan().toString()
     lines = plan.split("\n")
     spreads = [n for n, line in enumerate(lines) if "REPARTITION_BY_COL" in line]
-    assert spreads
-    # the record extraction is the parent of one spreading shuffle, the
-    # partial per-file check the grandparent of another
-    assert any("struct(product, try_variant_get" in lines[n - 1] for n in spreads)
-    assert any("partial_max" in lines[n - 2] for n in spreads)
-    assert not any("partial_max" in line for line in lines[max(spreads) + 1:])
+    assert len(spreads) == 1
+    # the check and the partial per-file aggregate are above the spreading shuffle
+    checks = [n for n, line in enumerate(lines) if "try_parse_json" in line or "partial_max" in line]
+    assert checks and max(checks) < spreads[0]
+
+
+@pytest.mark.parametrize("query", [plans.tier_moves, plans.sales_analysis_job, plans.merge_product_stats, plans.stat_file_rejects])
+def test_each_file_is_cut_once(spark, monkeypatch, tmp_dir, query):
+    cut = stat_files._cut
+
+    def noting(batches):
+        def noted():
+            for batch in batches:
+                for file_id in batch["file_id"].to_pylist():
+                    with open(f"{tmp_dir}/cuts", "a") as log:
+                        log.write(f"{file_id}\n")
+                yield batch
+        return cut(noted())
+
+    monkeypatch.setattr(stat_files, "_cut", noting)
+    query(spark, data("odd")).collect()
+    cuts = Counter(open(f"{tmp_dir}/cuts").read().split())
+    assert len(cuts) == spark.read.parquet(f"{data('odd')}/stat_files.parquet").count() and set(cuts.values()) == {1}
 
 
 def test_analysis_job_reports_large_file(spark, tmp_dir):
