@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,9 +26,11 @@ from ledgerlight.session import ship_package
 #: How byte-level tokenizers cut a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Distinct words whose tokens a worker remembers; it forgets all beyond that.
-REMEMBERED = 1_000_000
-#: Characters of texts encoded at a time, about.
-BLOCK = 4_000_000
+REMEMBERED = 250_000
+#: New words that are encoded together; more take more memory at once, fewer more time.
+TOGETHER = 100_000
+#: Words or tokens that are turned into the other form at a time, about.
+BLOCK = 500_000
 _IDS = T.ArrayType(T.IntegerType())
 
 
@@ -48,9 +50,11 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _word_ids(tokenizer_file)
         for batch in batches:
-            for rows in _blocks(batch, pc.binary_length(batch.column(batch.num_columns - 1)), BLOCK):
-                ids, bounds = known.encode([t or "" for t in rows.column(rows.num_columns - 1).to_pylist()])
-                yield _with(rows, ids_col, pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids)))
+            words = known.numbers(text.as_py() or "" for text in batch.column(batch.num_columns - 1))
+            for a, b in _blocks([len(w) for w in words]):
+                ids, bounds = known.ids(words[a:b])
+                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
+                yield pa.record_batch([*(c.slice(a, b - a) for c in batch.columns[:-1]), lists], names=schema.names)
 
     return docs.select(*(f"`{c}`" for c in kept.columns), f"`{text_col}`").mapInArrow(encode, schema)
 
@@ -65,25 +69,23 @@ def decode_texts(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids",
     schema = T.StructType([*kept.schema.fields, T.StructField(ids_col, _IDS), T.StructField(text_col, T.StringType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _word_ids(tokenizer_file).vocabulary
+        vocabulary = _vocabulary(tokenizer_file)
         for batch in batches:
-            for rows in _blocks(batch, pc.list_value_length(batch.column(batch.num_columns - 1)), BLOCK):
-                lists = rows.column(rows.num_columns - 1).fill_null([])
-                ids = lists.flatten().fill_null(-1).to_numpy().astype(np.int64)
-                size = pc.list_value_length(lists).to_numpy()
-                yield pa.record_batch([*rows.columns, vocabulary.texts(ids, np.concatenate([[0], np.cumsum(size)]))], names=[*rows.schema.names, text_col])
+            lists = batch.column(batch.num_columns - 1)
+            size = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+            for a, b in _blocks(size):
+                ids = lists.slice(a, b - a).flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+                texts = vocabulary.texts(ids, np.concatenate([[0], np.cumsum(size[a:b])]))
+                yield pa.record_batch([*(c.slice(a, b - a) for c in batch.columns), texts], names=schema.names)
 
     return encoded.select(*(f"`{c}`" for c in kept.columns), f"`{ids_col}`").mapInArrow(decode, schema)
 
 
-def _blocks(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
-    block = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // most
-    edges = [0, *(np.flatnonzero(np.diff(block)) + 1), batch.num_rows]
-    return (batch.slice(a, b - a) for a, b in zip(edges[:-1], edges[1:], strict=True) if b > a)
-
-
-def _with(rows: pa.RecordBatch, name: str, last: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch([*rows.columns[:-1], last], names=[*rows.schema.names[:-1], name])
+def _blocks(sizes: list[int] | np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where rows begin and end that have about BLOCK words or tokens together."""
+    block = np.cumsum(sizes, dtype=np.int64) // BLOCK
+    edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(sizes)]
+    return ((a, b) for a, b in zip(edges[:-1], edges[1:], strict=True) if b > a)
 
 
 class Vocabulary:
@@ -97,6 +99,8 @@ class Vocabulary:
         own = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [b for b in range(256) if b not in own]
         byte = {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(rest)}
+        if told["pre_tokenizer"]["type"] != "ByteLevel" or told["normalizer"]:
+            raise ValueError("the tokenizer must work on bytes and leave texts as they are")
         self.special = {t["content"]: t["id"] for t in told["added_tokens"]}
         spelled = {k: bytes(byte[c] for c in token) for token, k in number.items()}
         spelled |= {k: token.encode() for token, k in self.special.items()}
@@ -140,7 +144,8 @@ def merge_words(vocabulary: Vocabulary, words: list[bytes]) -> tuple[np.ndarray,
     size = np.array([len(w) for w in words], dtype=np.int64)
     ids = vocabulary.of_byte[np.frombuffer(b"".join(words), dtype=np.uint8)]
     end = np.cumsum(size)
-    following, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+    following = np.arange(1, len(ids) + 1, dtype=np.int32)
+    before = np.arange(-1, len(ids) - 1, dtype=np.int32)
     following[end[size > 0] - 1] = -1
     before[(end - size)[size > 0]] = -1
 
@@ -160,7 +165,7 @@ def merge_words(vocabulary: Vocabulary, words: list[bytes]) -> tuple[np.ndarray,
                 heapq.heappush(active, r)
             places[r].append(part)
 
-    index(np.flatnonzero(following >= 0))
+    index(np.flatnonzero(following >= 0).astype(np.int32))
     while active:
         rank = heapq.heappop(active)
         lists = places.pop(rank)
@@ -190,10 +195,10 @@ class WordIds(dict):
     """Numbers of the words met so far, and the token ids of each."""
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
-        self.vocabulary = Vocabulary(tokenizer_file)
-        self.split = Tokenizer.from_file(tokenizer_file).pre_tokenizer.pre_tokenize_str
+        self.vocabulary = _vocabulary(tokenizer_file)
+        self.split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         special = self.vocabulary.special
         self.specials = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.settled: set[str] = set()
@@ -206,6 +211,7 @@ class WordIds(dict):
         for k, token in enumerate(special):
             self[token, ""] = k
         self.pool, self.size = np.array([*special.values()], dtype=np.int32), np.ones(len(special), dtype=np.int64)
+        self.first = np.arange(len(special))
 
     def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
@@ -223,21 +229,37 @@ class WordIds(dict):
             self.settled |= fresh
         return WORDS.findall(text)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and where each text's begin."""
+    def numbers(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The numbers of each text's words. They hold until the next call."""
         if len(self) > REMEMBERED:
             self.forget()
-        numbers = [np.fromiter(map(self.__getitem__, self.words(text)), dtype=np.int64) for text in texts]
+        found = []
+        for text in texts:
+            found.append(np.fromiter(map(self.__getitem__, self.words(text)), dtype=np.int32))
+            if len(self.new) >= TOGETHER:
+                self.merge_new()
+        self.merge_new()
+        return found
+
+    def merge_new(self) -> None:
         if self.new:
             ids, size = merge_words(self.vocabulary, self.new)
             self.pool, self.size, self.new = np.concatenate([self.pool, ids]), np.concatenate([self.size, size]), []
-        first = np.cumsum(self.size) - self.size
-        word = np.concatenate([*numbers, np.zeros(0, dtype=np.int64)])
+            self.first = np.cumsum(self.size) - self.size
+
+    def ids(self, numbers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all texts, and where each text's begin."""
+        word = np.concatenate([*numbers, np.zeros(0, dtype=np.int32)])
         after = np.concatenate([[0], np.cumsum(self.size[word])])
-        ids = self.pool[np.arange(after[-1]) + np.repeat(first[word] - after[:-1], self.size[word])]
+        ids = self.pool[np.arange(after[-1]) + np.repeat(self.first[word] - after[:-1], self.size[word])]
         return ids, after[np.concatenate([[0], np.cumsum([len(n) for n in numbers], dtype=np.int64)])]
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(tokenizer_file: str) -> Vocabulary:
+    return Vocabulary(tokenizer_file)
+
+
 @lru_cache(maxsize=1)
 def _word_ids(tokenizer_file: str) -> WordIds:
     """Kept by a worker from task to task."""
