@@ -8,8 +8,8 @@ all shards:
    two documents matter.
 2. Around those, each run of windows with one anchor is a passage. Equal
    passages are joined to one row before they go to the shard of their anchor.
-   An anchor of very many documents, such as a line that a whole site repeats,
-   is dealt out window by window instead, so it does not fill one shard.
+   An anchor of very many windows, such as a line that a whole site or a long log
+   repeats, is dealt out window by window instead, so it does not fill one shard.
 3. Each shard builds a compressed full-text index of its passages and searches
    all their windows backwards. It reports each window's first document.
 4. A word goes if a window over it also starts in an earlier document.
@@ -31,8 +31,8 @@ from ledgerlight.session import ship_package
 
 #: Windows in one passage at most; one bit each in a 64-bit number.
 RUN = 32
-#: Documents from which on the windows of an anchor are dealt out singly.
-COMMON = 5_000
+#: Windows of all documents from which on those of an anchor are dealt out singly.
+COMMON = 50_000
 #: Bytes of distinct passages that one shard indexes together, about.
 SHARD_BYTES = 8_000_000
 
@@ -52,9 +52,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, gram: int = 4
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(id_col, text).alias("row"),
                        text.alias("text"))
     anchors = docs.select("id", "text").mapInArrow(
-        lambda batches: _anchors(batches, min_words, gram), "anchor long, id long")
+        lambda batches: _anchors(batches, min_words, gram), "anchor long, id long, windows long")
     shared = stored(anchors.groupBy("anchor")
-                    .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
+                    .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.sum("windows").alias("n"))
                     .where("low < high").select("anchor", (F.col("n") > COMMON).alias("common")),
                     "shared-anchors")
     wanted = (anchors.join(shared, "anchor").groupBy("id")
@@ -93,20 +93,26 @@ def _window_anchors(block: TextBlock, min_words: int, gram: int):
     return start, text[start], least[start]
 
 
+def _begins(anchor: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it."""
+    new = np.ones(len(text), dtype=bool)
+    new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
+    return np.flatnonzero(new)
+
+
 def _anchors(batches: Iterator[pa.RecordBatch], min_words: int, gram: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch["text"]):
             _, text, anchor = _window_anchors(block, min_words, gram)
-            new = np.ones(len(text), dtype=bool)
-            new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
-            text, anchor = text[new], anchor[new]
-            order = np.lexsort((anchor, text))
-            text, anchor = text[order], anchor[order]
-            new = np.ones(len(text), dtype=bool)
-            new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
+            run = _begins(anchor, text)
+            windows = np.diff(run, append=len(text))
+            order = np.lexsort((anchor[run], text[run]))
+            text, anchor, windows = text[run][order], anchor[run][order], windows[order]
+            new = _begins(anchor, text)
             yield pa.record_batch([pa.array(anchor[new].view(np.int64)),
-                                   batch["id"].slice(block.row, block.rows).take(pa.array(text[new]))],
-                                  names=["anchor", "id"])
+                                   batch["id"].slice(block.row, block.rows).take(pa.array(text[new])),
+                                   pa.array(np.add.reduceat(windows, new) if len(new) else windows)],
+                                  names=["anchor", "id", "windows"])
 
 
 def _passages(batches: Iterator[pa.RecordBatch], min_words: int, gram: int) -> Iterator[pa.RecordBatch]:
