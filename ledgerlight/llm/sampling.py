@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from ledgerlight.llm.storage import sized
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, per_label: int | None = None) -> DataFrame:
     """Columns `text` and `label` of at most `rows` labelled documents.
@@ -18,8 +20,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, per_label: in
     if per_label is None:
         chosen = chosen.orderBy(F.xxhash64("own"), "own").limit(rows)
     else:
-        share = max(1, min(per_label, rows // max(1, chosen.select("label").distinct().count())))
+        sizes = sized(chosen.groupBy(F.col("label").alias("of")).agg(F.count("*").alias("n")), "label-sizes")
+        share = max(1, min(per_label, rows // max(1, sizes.count())))
+        # of a frequent label only ids with small hashes are ranked: about twice as many as are taken
+        small = (F.xxhash64("own") / 2.0**63 + 1) / 2 * F.col("n") < 2 * share + 50
         place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("own"), "own"))
-        chosen = chosen.withColumn("place", place).where(F.col("place") <= share).drop("place")
+        chosen = (chosen.join(sizes, F.col("label") == F.col("of")).where(small)
+                  .withColumn("place", place).where(F.col("place") <= share).select("own", "label"))
     return (docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("own"))  # `rows` ids at most
             .select(F.coalesce(text, F.lit("")).alias("text"), "label"))

@@ -4,10 +4,12 @@ addresses, numbers and vectors here are made up for the tests."""
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ from ledgerlight.llm import embedding_dedup
 from ledgerlight.llm.components import components
 from ledgerlight.llm.embedding_dedup import embedding_groups
 from ledgerlight.llm.fm_index import FMIndex
-from ledgerlight.llm.language_id import fit_languages, languages, marginals
+from ledgerlight.llm import language_id
+from ledgerlight.llm.language_id import fit_languages, languages, messages
 from ledgerlight.llm.packing import pack_documents
 from ledgerlight.llm.personal_data import SpanModel, base_spans, find_personal_data, fit_spans, mask_personal_data
 from ledgerlight.llm.quality_rules import judge_quality, log_binomial_tail
@@ -203,22 +206,37 @@ def test_toxicity_ignores_groups(spark):
     assert {r.doc_id for r in without_toxic(probe, fair).collect()} == set(range(11)) - {9}
 
 
-def test_marginals_are_exact():
+@pytest.mark.parametrize("group_bytes", [1 << 25, 1])
+def test_marginals_are_exact(monkeypatch, group_bytes):
+    monkeypatch.setattr(language_id, "GROUP_BYTES", group_bytes)
     rng = np.random.default_rng(0)
-    votes, first, moves = rng.normal(size=(300, 3)), np.array([0, 0, 1, 140, 300]), np.log(rng.dirichlet([5, 1, 1], 3))
-    got = marginals(votes, first, moves)
+    chance, word = np.exp(rng.normal(size=(90, 3))), rng.integers(0, 90, 900)
+    first, step = np.array([0, 0, 1, 140, 900]), rng.dirichlet([5, 1, 1], 3)
+    got = np.zeros((900, 3))
+    for at, ahead, back in messages(chance, word, first, step):
+        got[at] += ahead * back / (ahead * back).sum(axis=1, keepdims=True)
     for a, b in pairwise(first):
         ahead, back = [np.ones(3)], [np.ones(3)]
         for k in range(a, b):
-            ahead.append((ahead[-1] @ np.exp(moves)) * np.exp(votes[k]))
+            ahead.append((ahead[-1] @ step) * chance[word[k]])
             ahead[-1] /= ahead[-1].sum()
         for k in range(b - 1, a, -1):
-            back.append(np.exp(moves) @ (np.exp(votes[k]) * back[-1]))
+            back.append(step @ (chance[word[k]] * back[-1]))
             back[-1] /= back[-1].sum()
         want = np.array(ahead[1:]).reshape(-1, 3) * np.array(back[::-1])[:b - a]
         assert got[a:b] == pytest.approx(want / want.sum(axis=1, keepdims=True))
 
 
+def test_many_languages_in_one_long_text_need_little_memory():
+    rng = np.random.default_rng(1)
+    model = language_id.LanguageModel([f"l{k}" for k in range(100)], rng.normal(size=(1 << language_id.BITS, 100)).astype(np.float32), np.eye(100) * 3)
+    block = language_id.TextBlock(pa.array([" ".join("abcdefghij"[k % 10] * 2 + "klmnopqrst"[k // 10 % 10] * 3 for k in rng.integers(0, 9999, 60_000))]), 0, letters=True)
+    tracemalloc.start()
+    total = model.shares(block)
+    assert tracemalloc.get_traced_memory()[1] < 300e6 and total.sum() == pytest.approx(60_000)
+    tracemalloc.stop()
+
+
 def test_languages(spark):
     spoken = {"en": "the house and the river with this", "de": "das haus und der fluss mit dieser", "es": "la casa y el río con esta"}
     texts = [(k, " ".join(np.random.default_rng(k).choice(spoken[lang].split(), 30)), lang)
@@ -227,8 +245,9 @@ def test_languages(spark):
     model = fit_languages(docs.where("doc_id < 150").select("doc_id", "text"), docs.select("doc_id", "lang"))
     got = languages(docs.where("doc_id >= 150"), model).collect()
     assert all(r.lang_pred == r.lang for r in got)
-    odd = languages(table(spark, ODD), model).collect()
-    assert [r.lang_pred for r in odd][:3] == ["und"] * 3 and odd[6].lang_pred == "und" and len(odd) == len(ODD)
+    odd = languages(table(spark, [*ODD, "12 € – 34", "😀"]), model).collect()
+    assert [k for k, r in enumerate(odd) if r.lang_pred == "und"] == [0, 1, 2, 6, len(ODD), len(ODD) + 1]
+    assert model.moves.diagonal().min() > (model.moves - np.eye(3) * 99).max()  # texts rarely switch
 
 
 def test_url_rules(spark):
