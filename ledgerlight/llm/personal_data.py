@@ -156,31 +156,34 @@ def _candidate(text: str, run: list[tuple[int, int]], begin: int, stop: int):
 
 
 def fit_spans(docs: DataFrame, max_rows: int = 4_000, rounds: int = 12, id_col: str = "doc_id",
-              text_col: str = "text", text_runs: int = 16, max_runs: int = 16_000) -> SpanModel:
+              text_col: str = "text", text_runs: int = 16, max_runs: int = 16_000,
+              run_words: int = 12) -> SpanModel:
     """Fit the random field on the runs of at most `max_rows` documents, picked by a hash
     of their ids. Of each text at most `text_runs` runs count, and `max_runs` of all, both
     picked by a hash of the run, so that neither one long list nor the order of the table
-    decides what is learned. Without any example it finds nothing."""
+    decides what is learned. Of a run with more than `run_words` words a stretch of that many
+    counts; the hash tells where it begins. Without any example it finds nothing."""
     ship_package(docs.sparkSession)
     ids = docs.select(F.col(id_col).alias("own")).distinct().orderBy(F.xxhash64("own"), "own").limit(max_rows)
     runs = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
             .join(F.broadcast(ids), F.col("id") == F.col("own"))  # max_rows ids at most
-            .select("text").mapInArrow(lambda batches: _examples(batches, text_runs), "example string"))
+            .select("text").mapInArrow(lambda batches: _examples(batches, text_runs, run_words), "example string"))
     examples = [json.loads(r[0]) for r in runs.orderBy(F.xxhash64("example"), "example").limit(max_runs).collect()]
     return SpanModel(_fit(examples, rounds))
 
 
-def _examples(batches: Iterator[pa.RecordBatch], text_runs: int) -> Iterator[pa.RecordBatch]:
-    """Runs of up to 12 words with all their candidates: begin, stop, kind or -1, features."""
+def _examples(batches: Iterator[pa.RecordBatch], text_runs: int, run_words: int) -> Iterator[pa.RecordBatch]:
+    """Runs of up to `run_words` words with all their candidates: begin, stop, kind or -1, features."""
     for batch in batches:
         found = []
         for text in batch["text"].to_pylist():
             if not text or not _MAYBE.search(text):
                 continue
             true = {(a, b): kind for kind, a, b in base_spans(text)} | {m.span(1): "secret" for m in _NAMED.finditer(text)}
-            picked = sorted(_runs(text), key=lambda run: zlib.crc32(text[run[0][0]:run[-1][1]].encode()))[:text_runs]
-            for run in picked:
-                run = run[:12]
+            picked = sorted((zlib.crc32(text[run[0][0]:run[-1][1]].encode()), run) for run in _runs(text))[:text_runs]
+            for mark, run in picked:
+                begin = mark % max(1, len(run) - run_words + 1)
+                run = run[begin:begin + run_words]
                 options = []
                 for stop in range(1, len(run) + 1):
                     for begin in range(max(0, stop - MAX_WORDS), stop):
