@@ -156,11 +156,16 @@ def _correlated(alike: np.ndarray, count: int) -> list[list[int]]:
 
 
 def _expected(bits: np.ndarray, group: list[int], limit: int, total: int) -> float:
-    """Lookups plus candidates to expect from a group with a threshold."""
+    """Lookups plus candidates to expect from a group with a threshold. How often two fingerprints agree
+    in the group is counted in the sample, where its bits are correlated; rarer agreement than a sample
+    can show is worked out as if they weren't."""
     if limit < 0:
         return 0.0
     rate = (bits[:, group].mean(axis=0) if len(bits) else np.full(len(group), 0.5))
     same = float(np.prod(rate ** 2 + (1 - rate) ** 2))
+    if len(bits) > 1:
+        alike = np.unique(np.packbits(bits[:, group].astype(bool), axis=1), axis=0, return_counts=True)[1]
+        same = max(same, float((alike * (alike - 1)).sum() / (len(bits) * (len(bits) - 1))))
     lookups = sum(comb(len(group), k) for k in range(limit + 1))
     return total * lookups * (1 + total * same)
 
