@@ -9,6 +9,7 @@ end. Only the last sequence is not full.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -54,6 +55,7 @@ class WordTokens:
     """Token ids of words, worked out once for each distinct word."""
 
     def __init__(self, tokenizer_file: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives each task its core
         from tokenizers import Tokenizer
 
         self.encode = Tokenizer.from_file(tokenizer_file).encode_batch_fast
