@@ -25,7 +25,7 @@ from ledgerlight.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 BASE_KINDS = KINDS[:4]
-#: Longest span of the random field, in words that hold a digit or an @.
+#: Longest span of the random field, in words that may belong to one (see `_runs`).
 MAX_WORDS = 5
 
 Span = tuple[str, int, int]
@@ -38,7 +38,8 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _MAYBE = re.compile(r"[0-9@]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _TRIM = re.compile(r"[A-Za-z0-9+(](?:.*[A-Za-z0-9)])?", re.DOTALL)
-_NAMED = re.compile(r"(?i)\b(?:token|secret|password|api[_-]?key)\s{0,3}[:=]\s{0,3}[\"']?([A-Za-z0-9_+/-]{16,})")
+_VALUE = re.compile(r"[:=]\s{0,3}[\"']?([A-Za-z0-9_+/-]{16,})")
+_NAMES = ("token", "secret", "password", "apikey", "api_key", "api-key")
 
 
 def base_spans(text: str) -> list[Span]:
@@ -121,12 +122,23 @@ class SpanModel:
         return total
 
 
+def named_values(text: str) -> list[tuple[int, int]]:
+    """Places of values of 16 characters or more that the text calls a token, key or password."""
+    return [m.span(1) for m in _VALUE.finditer(text)
+            if text[max(0, m.start() - 12):m.start()].rstrip(" \t\"'").lower().endswith(_NAMES)]
+
+
 def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Stretches of words that each hold a digit or an @."""
+    """Stretches of words that each hold a digit or an @, or a named value. Of a word like
+    token=... only the value counts, which may be all letters."""
+    named = named_values(text)[::-1]
     run: list[tuple[int, int]] = []
     for word in _WORD.finditer(text):
-        if _MAYBE.search(text, *word.span()):
-            run.append(word.span())
+        values = []
+        while named and named[-1][0] < word.end():
+            values.append(named.pop())
+        if values or _MAYBE.search(text, *word.span()):
+            run += values or [word.span()]
         elif run:
             yield run
             run = []
@@ -177,9 +189,9 @@ def _examples(batches: Iterator[pa.RecordBatch], text_runs: int, run_words: int)
     for batch in batches:
         found = []
         for text in batch["text"].to_pylist():
-            if not text or not _MAYBE.search(text):
+            if not text:
                 continue
-            true = {(a, b): kind for kind, a, b in base_spans(text)} | {m.span(1): "secret" for m in _NAMED.finditer(text)}
+            true = {(a, b): kind for kind, a, b in base_spans(text)} | dict.fromkeys(named_values(text), "secret")
             picked = sorted((zlib.crc32(text[run[0][0]:run[-1][1]].encode()), run) for run in _runs(text))[:text_runs]
             for mark, run in picked:
                 begin = mark % max(1, len(run) - run_words + 1)
@@ -230,7 +242,7 @@ def _fit(examples: list, rounds: int) -> dict[str, list[float]]:
 
 def all_spans(text: str | None, model: SpanModel) -> tuple[list[Span], list[Span]]:
     """The patterns' finds, and those with the model's others, each by kind and place."""
-    if not text or not _MAYBE.search(text):
+    if not text or not (_MAYBE.search(text) or named_values(text)):
         return [], []
     base = base_spans(text)
     more = [s for s in model.spans(text) if all(s[2] <= a or b <= s[1] for _, a, b in base)]

@@ -3,7 +3,7 @@
 import hashlib
 
 from ledgerlight.llm.language_id import fit_languages
-from ledgerlight.llm.personal_data import fit_spans
+from ledgerlight.llm.personal_data import all_spans, fit_spans
 from ledgerlight.llm.quality_rules import judge_quality
 
 
@@ -29,3 +29,15 @@ def test_a_long_log_does_not_hide_tokens(spark):
     model = fit_spans(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
     text = f'so "{value("new")}" from 2024'
     assert [(kind, text[a:b]) for kind, a, b in model.spans(text)] == [("secret", value("new"))]
+
+
+def test_passwords_of_letters_are_found(spark):
+    value = lambda k: hashlib.sha1(str(k).encode()).hexdigest()
+    forms = ('token = "{}" in', "password={} since", "?api_key={}&page=2 of", '{{"secret": "{}"}} at')
+    rows = [(k, f"see {forms[k % 4].format(value(k))} version {k % 7}.0 of {1990 + k % 30}") for k in range(300)]
+    model = fit_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    letters = "correcthorsebatterystaple"
+    for form in forms:
+        text = "now " + form.format(letters)
+        assert [(kind, text[a:b]) for kind, a, b in all_spans(text, model)[1]] == [("secret", letters)], text
+    assert all_spans(f"the password is good, {letters} is a word; secret: unknown", model) == ([], [])
