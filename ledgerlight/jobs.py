@@ -11,13 +11,17 @@ spark.checkpoint.dir) come from spark-submit as usual.
 from __future__ import annotations
 
 import argparse
+from datetime import UTC, datetime
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
 from ledgerlight.operators.models import FirstWordsModel, TransformersModel, VllmModel
 from ledgerlight.plans import answers, sales
+from ledgerlight.plans.daily_stats import refresh_daily_stats
+from ledgerlight.sources.tables import read_purchases
 from ledgerlight.streaming.answers import answer_request_stream
+from ledgerlight.streaming.overdue import LIMIT_SECONDS, overdue_request_stream
 from ledgerlight.streaming.resends import unanswered_request_stream
 from ledgerlight.streaming.stats import product_stats_stream
 
@@ -57,6 +61,12 @@ def _add_stream_options(p):
                    help="keep running; by default drain what is there and stop")
 
 
+def _utc(text: str) -> datetime:
+    """A time in ISO format; without an offset it is UTC."""
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def parser() -> argparse.ArgumentParser:
     top = argparse.ArgumentParser(prog="ledgerlight.jobs", description=__doc__.split("\n")[0])
     sub = top.add_subparsers(dest="job", required=True)
@@ -80,6 +90,21 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--high", type=Decimal, required=True)
     p.add_argument("--medium", type=Decimal, required=True)
 
+    p = sub.add_parser("complete-revenue", help="purchases with missing revenue estimated")
+    p.add_argument("--purchases", required=True)
+    p.add_argument("--out", required=True)
+
+    p = sub.add_parser("refresh-daily-stats", help="bring stored daily statistics up to date after a load")
+    p.add_argument("--purchases", required=True, help="all purchases up to now")
+    p.add_argument("--out", required=True, help="the stored statistics; made by the first run")
+    p.add_argument("--since", type=_utc, help="the load is what has loaded_at from this time on; by default all")
+
+    p = sub.add_parser("resume-answers", help="finish an interrupted answering run from the service's log")
+    p.add_argument("--requests", required=True)
+    p.add_argument("--outputs", required=True, help="the log of the model service")
+    p.add_argument("--out", required=True)
+    _add_model_options(p)
+
     p = sub.add_parser("answer-requests", help="one JSON response per request")
     p.add_argument("--requests", required=True)
     p.add_argument("--out", required=True)
@@ -101,6 +126,13 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--outputs-dir", required=True)
     p.add_argument("--out", required=True)
     _add_stream_options(p)
+
+    p = sub.add_parser("overdue-stream", help="alerts for valid requests without an answer in time")
+    p.add_argument("--requests-dir", required=True)
+    p.add_argument("--outputs-dir", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--limit-seconds", type=int, default=LIMIT_SECONDS)
+    _add_stream_options(p)
     return top
 
 
@@ -117,6 +149,13 @@ def main(argv=None, spark: SparkSession | None = None) -> str:
                                  args.medium, array_file=bool(args.stats_array))
     elif args.job == "sales-analysis":
         sales.sales_analysis_job(spark, args.stat_files, args.out, args.high, args.medium)
+    elif args.job == "complete-revenue":
+        sales.complete_revenue_job(spark, args.purchases, args.out)
+    elif args.job == "refresh-daily-stats":
+        refresh_daily_stats(read_purchases(spark, args.purchases), args.out, args.since)
+    elif args.job == "resume-answers":
+        answers.resume_answers_job(spark, args.requests, args.outputs, args.out, _backend(args),
+                                   **_generation_options(args))
     elif args.job == "answer-requests":
         answers.answer_requests_job(spark, args.requests, args.out, _backend(args),
                                     **_generation_options(args))
@@ -129,6 +168,9 @@ def main(argv=None, spark: SparkSession | None = None) -> str:
         elif args.job == "stats-stream":
             q = product_stats_stream(spark, args.purchases_dir, args.out, args.checkpoint,
                                      available_now=once)
+        elif args.job == "overdue-stream":
+            q = overdue_request_stream(spark, args.requests_dir, args.outputs_dir, args.out,
+                                       args.checkpoint, args.limit_seconds, available_now=once)
         else:
             q = unanswered_request_stream(spark, args.requests_dir, args.outputs_dir, args.out,
                                           args.checkpoint, available_now=once)
