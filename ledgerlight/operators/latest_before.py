refund_matches: sort rarely sold products whole, cut only busy ones by time

Symptom: refund_matches wrote about five times its input to shuffles, since every product's rows were first reduced to one row per hour, although most products sell about once an hour or less.
Evidence: over 0.06 GB of purchases, 137 MB were rows that carried each sale's values twice, and 146 MB the hourly rows, shuffled two times.
Fix: only products with more than 4,096 rows are cut by the hour; at most 100,000 of them are told to all tasks. Rows are dealt out before the matched values are built, so each value is shuffled once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 504 -> 368 s, shuffle 2.86 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.94 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 302 -> 117 MB; at 6 GB of input CPU 1460 -> 1030 s, shuffle 17.48 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 5.65 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 503 -> 218 MB; with hot keys, at 1 GB of input CPU 399 -> 368 s, shuffle 2.61 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.93 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 117 MB.

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows of one key are sorted together for so many microseconds at a time: an hour.
+#: Rows of a busy key are sorted together for so many microseconds at a time: an hour.
 SLOT = 3_600_000_000
+#: A key with more rows is busy. Windows of up to so many rows stay in memory by default.
+TOGETHER = 4096
+#: Most busy keys that every task is told. Any further key holds less than 1/100,000 of the rows.
+BUSY_KEYS = 100_000
 
 
 def latest_before(rows: DataFrame, key: str, at: str, tie: str, asks: Column, offers: Column,
-                  value: Column, slot: int = SLOT) -> DataFrame:
+                  value: Column, slot: int = SLOT, together: int = TOGETHER) -> DataFrame:
     """The rows of which `asks` is true, with a column `latest`: the `value` of the row with the
     same `key` and the latest `at` before their own, among those of which `offers` is true.
     Of several at that time, the one with the smallest `tie` (a whole number) counts.
@@ -18,18 +22,25 @@ def latest_before(rows: DataFrame, key: str, at: str, tie: str, asks: Column, of
     `latest` is null if there is none or the key is null. Repeated rows change nothing, but each
     asking row is returned as often as it comes.
 
-    A busy key is not sorted in one task: its rows meet only within each slot of time. What
-    came before a slot is found from one row per key and slot."""
+    A key with more than `together` rows is not sorted in one task: its rows meet only within each
+    slot of time. What came before a slot is found from one row per busy key and slot."""
+    offers = offers & F.col(key).isNotNull()
+    busy = (rows.groupBy(F.col(key).alias("_busy")).count().where((F.col("count") > together) & F.col("_busy").isNotNull())
+            .orderBy(F.desc("count"), "_busy").limit(BUSY_KEYS).select("_busy"))
     micros = F.unix_micros(at)
-    offer = F.when(offers & F.col(key).isNotNull(),
-                   F.struct(micros.alias("at"), F.bitwise_not(F.col(tie)).alias("first"), value.alias("value")))
-    slotted = rows.where(asks | offers).select(
-        "*", micros.alias("_at"), F.floor(micros / slot).alias("_slot"), offer.alias("_offer"), asks.alias("_asks"))
-    slots = slotted.groupBy(F.col(key).alias("_key"), F.col("_slot").alias("_own")).agg(
-        F.max("_offer").alias("_best"), F.bool_or("_asks").alias("_asked"))
+    in_slots = F.col("_busy").isNotNull() | F.col(key).isNull()
+    slotted = (rows.where(asks | offers).join(F.broadcast(busy), F.col(key) == F.col("_busy"), "left")
+               .withColumn("_slot", F.when(in_slots, F.floor(micros / slot))))
+    offer = F.when(offers, F.struct(micros.alias("at"), F.bitwise_not(F.col(tie)).alias("first"), value.alias("value")))
+
+    slots = slotted.where("_busy IS NOT NULL").groupBy(F.col("_busy").alias("_key"), F.col("_slot").alias("_own")).agg(
+        F.max(offer).alias("_best"), F.bool_or(asks).alias("_asked"))
     before = Window.partitionBy("_key").orderBy("_own").rowsBetween(Window.unboundedPreceding, -1)
     earlier = slots.withColumn("_earlier", F.max("_best").over(before)).where("_asked").select("_key", "_own", "_earlier")
+
+    # dealt out before the offers are built, so that the shuffle carries each value once
+    dealt = slotted.drop("_busy").repartition(key, "_slot").withColumn("_at", micros)
     inside = Window.partitionBy(key, "_slot").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
-    asking = slotted.withColumn("_inside", F.max("_offer").over(inside)).where("_asks")
+    asking = dealt.withColumn("_inside", F.max(offer).over(inside)).where(asks)
     found = asking.join(earlier, (F.col(key) == F.col("_key")) & (F.col("_slot") == F.col("_own")), "left")
     return found.select(*(F.col(f"`{c}`") for c in rows.columns), F.coalesce("_inside", "_earlier")["value"].alias("latest"))

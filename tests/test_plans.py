@@ -33,3 +33,9 @@ def test_request_plan_scans_once(spark):
 def test_check_runs_in_the_jvm(spark):
     plan = _plan(requests.validate_prompts(spark, data("sf0.01")))
     assert "Python" not in plan and "ArrowEval" not in plan and "MapIn" not in plan
+
+
+def test_refunds_shuffle_each_value_of_a_sale_once(spark):
+    lines = _plan(purchases.refund_matches(spark, data("sf0.01"))).splitlines()
+    dealt = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning(product#" in line and "_slot#" in line]
+    assert len(dealt) == 1 and "revenue#" in dealt[0] and "struct(" not in dealt[0]

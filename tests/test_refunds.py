@@ -22,8 +22,8 @@ def test_latest_before_in_slots_of_any_size(spark):
         earlier = [(-s, i) for i, n, s, _, offers in rows if offers and n == name and s < second and name is not None]
         if asks:
             want.append((k, min(earlier)[1] if earlier else None))
-    for slot in (1_000_000, 17_000_000, 10**12):
-        got = latest_before(table, "name", "at", "id", F.col("asks"), F.col("offers"), F.col("id"), slot)
+    for slot, together in ((1_000_000, 0), (17_000_000, 0), (17_000_000, 120), (10**12, 0), (17_000_000, 400)):
+        got = latest_before(table, "name", "at", "id", F.col("asks"), F.col("offers"), F.col("id"), slot, together)
         assert got.columns == [*table.columns, "latest"]
         assert_same_rows(got.select("id", "latest").collect(), want)
 
