generate_text_test_backend: the quick test model runs where copies were removed

Symptom: generate_text_test_backend shuffled every prompt two times, and wrote almost three times its input to shuffles.
Evidence: over 0.02 GB of requests, removing copies wrote 29 MB. Spreading the rows for a slow model wrote the same 29 MB again.
Fix: generate_text takes spread=False for quick models. Rows then stay in the tasks that hold them. Slow models are still spread by default.
Effect: at 1 GB of input CPU 282 -> 194 s, shuffle 0.58 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 532 -> 416 s, shuffle 3.45 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 268 -> 197 s, shuffle 0.58 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -64,9 +64,11 @@ def validate_prompts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_text_test_backend(spark: SparkSession, folder: str) -> DataFrame:
-    """Completions of the deterministic test model for every valid request."""
+    """Completions of the deterministic test model for every valid request.
+
+    The test model is quick, so it runs in the tasks that removed the copies."""
     checked = _validated(spark, folder).select("request_id", "error", "prompt")
-    out = generation.generate_text(checked, FirstWordsModel(), max_tokens=TEST_MODEL_PIECES)
+    out = generation.generate_text(checked, FirstWordsModel(), max_tokens=TEST_MODEL_PIECES, spread=False)
     return out.select("request_id", "completions")
 
 

@@ -35,6 +35,11 @@ def test_check_runs_in_the_jvm(spark):
     assert "Python" not in plan and "ArrowEval" not in plan and "MapIn" not in plan
 
 
+def test_quick_model_needs_no_further_shuffle(spark):
+    plan = _plan(requests.generate_text_test_backend(spark, data("sf0.01")))
+    assert plan.count("Exchange") == 1 and "MapInArrow" in plan
+
+
 def test_refunds_shuffle_each_value_of_a_sale_once(spark):
     lines = _plan(purchases.refund_matches(spark, data("sf0.01"))).splitlines()
     dealt = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning(product#" in line and "_slot#" in line]

@@ -83,8 +83,9 @@ def test_pass_through_columns(spark):
     assert [r.completions for r in rows] == [["a b"], ["c"]]
 
 
-def test_test_backend_query(spark):
-    folder = data("sf0.01")
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_test_backend_query(spark, name):
+    folder = data(name)
     table = pq.read_table(f"{folder}/gen_requests.parquet").to_pylist()
     expected = []
     for rid, body in {r["request_id"]: r["body"] for r in table}.items():
