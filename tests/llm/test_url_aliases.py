@@ -1,8 +1,10 @@
 """Aliases of pages. All addresses are made up for the test."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.url_filter import judge_urls, resolved
+from ledgerlight.llm.url_filter import judge_urls, links_named, resolved
 
 
 def test_queries_tell_pages_apart(spark):
@@ -23,3 +25,17 @@ def test_relative_links(spark):
     assert dict(map(tuple, got)) == want
     root = spark.range(1).select(resolved(F.lit("x"), F.lit("http://a.org"))).first()[0]
     assert root == "http://a.org/x"
+
+
+def test_links_of_odd_pages_in_one_search(spark):
+    pages = {"<LINK\nhref=/a REL='Canonical'>": ("/a", ""), "<linked rel=canonical href=/a>": ("", ""), "": ("", ""), None: (None, None),
+             "<meta x <link rel=canonical href=/b": ("/b", ""), "<link rel=canonical><link href=/c>": ("", ""),
+             "<link rel=canonicals href=/d><p><link href=/e rel=canonical><link rel=canonical href=/f>": ("/e", ""),
+             "<meta http-equiv=refresh content='5;url=/g'><link rel=canonical href=/h>": ("/h", "/g")}
+    for url in ("http://a.org/x//?q", None):
+        table = spark.createDataFrame([(url, html) for html in pages] * 2, "url string, html string")
+        links = links_named(table, "url", "html")
+        own = url and "http://a.org/x?q"
+        want = [(url, to) for html in pages for to in (own, *pages[html])] * 2
+        assert Counter(map(tuple, links.collect())) == Counter(want)
+        assert links._jdf.queryExecution().optimizedPlan().toString().count("(html#") == 1
