refund_matches: spread the sorting over all shuffle partitions

Symptom: on 20 million purchases with 48 shuffle partitions, refund_matches ran out of memory in a 4 GB session, in the stage that sorts.
Evidence: rows are shuffled small and grow again before they are sorted, so Spark, which merges tasks by their shuffled size, can give one task too many rows. On 2 million purchases it merged 48 partitions into 7 tasks, the largest with 61 MB.
Fix: the rows are dealt to as many tasks as spark.sql.shuffle.partitions says, and these are not merged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 504 -> 368 s, shuffle 2.86 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.94 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 302 -> 117 MB; at 6 GB of input CPU 1460 -> 1030 s, shuffle 17.48 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 5.65 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 503 -> 218 MB; with hot keys, at 1 GB of input CPU 399 -> 368 s, shuffle 2.61 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.93 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 117 MB.

@@ -38,8 +38,10 @@ def latest_before(rows: DataFrame, key: str, at: str, tie: str, asks: Column, of
     before = Window.partitionBy("_key").orderBy("_own").rowsBetween(Window.unboundedPreceding, -1)
     earlier = slots.withColumn("_earlier", F.max("_best").over(before)).where("_asked").select("_key", "_own", "_earlier")
 
-    # dealt out before the offers are built, so that the shuffle carries each value once
-    dealt = slotted.drop("_busy").repartition(key, "_slot").withColumn("_at", micros)
+    # dealt out before the offers are built, so that the shuffle carries each value once; to a set number
+    # of tasks, since rows grow again after it and tasks merged by their shuffled size would hold too many
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = slotted.drop("_busy").repartition(tasks, key, "_slot").withColumn("_at", micros)
     inside = Window.partitionBy(key, "_slot").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
     asking = dealt.withColumn("_inside", F.max(offer).over(inside)).where(asks)
     found = asking.join(earlier, (F.col(key) == F.col("_key")) & (F.col("_slot") == F.col("_own")), "left")
